@@ -15,8 +15,13 @@ from levyaudit.plans import determination as _det
 from levyaudit.plans import exemptions as _ex
 from levyaudit.plans import nexus as _nx
 from levyaudit.plans import reconciliation as _rc
+from levyaudit.plans import approximate as _ap
+from levyaudit.plans import entities as _en
+from levyaudit.plans import jobs as _jobs
+from levyaudit.plans import learning as _ln
+from levyaudit.plans import rates as _rates
 from levyaudit.plans import reporting as _rp
-from levyaudit.sources.tables import AuditTables, load_conformed
+from levyaudit.sources.tables import AuditTables, load_conformed, read_table
 
 
 def _t(spark: SparkSession, path: str) -> AuditTables:
@@ -232,3 +237,79 @@ def yoy_state_growth(spark: SparkSession, path: str) -> DataFrame:
 
 def out_of_state_shipments(spark: SparkSession, path: str) -> DataFrame:
     return _rp.out_of_state_shipments(_t(spark, path))
+
+
+# Rate table and certificate file.
+def rate_overlap_audit(spark: SparkSession, path: str) -> DataFrame:
+    return _rates.rate_overlap_audit(_t(spark, path))
+
+
+def rate_gap_audit(spark: SparkSession, path: str) -> DataFrame:
+    return _rates.rate_gap_audit(_t(spark, path))
+
+
+def rate_history_intervals(spark: SparkSession, path: str) -> DataFrame:
+    return _rates.rate_history_intervals(_t(spark, path))
+
+
+def certificate_coverage_periods(spark: SparkSession, path: str) -> DataFrame:
+    return _rates.certificate_coverage_periods(_t(spark, path))
+
+
+# Entities and versions.
+def customer_namesake_groups(spark: SparkSession, path: str) -> DataFrame:
+    return _en.customer_namesake_groups(_t(spark, path))
+
+
+def related_customer_groups(spark: SparkSession, path: str) -> DataFrame:
+    return _en.related_customer_groups(_t(spark, path))
+
+
+def invoice_version_changes(spark: SparkSession, path: str) -> DataFrame:
+    return _en.invoice_version_changes(read_table(spark, path, "invoices"))
+
+
+# Approximate, sampled and learned.
+def approx_distinct_customers_by_state(spark: SparkSession, path: str) -> DataFrame:
+    return _ap.approx_distinct_customers_by_state(_t(spark, path))
+
+
+def line_amount_quantiles_by_category(spark: SparkSession, path: str) -> DataFrame:
+    return _ap.line_amount_quantiles_by_category(_t(spark, path))
+
+
+def sampled_shortfall_projection(spark: SparkSession, path: str) -> DataFrame:
+    return _ap.sampled_shortfall_projection(_detail(spark, path))
+
+
+def heavy_hitter_products(spark: SparkSession, path: str) -> DataFrame:
+    return _ap.heavy_hitter_products(_t(spark, path))
+
+
+def tax_category_suggestion(spark: SparkSession, path: str) -> DataFrame:
+    return _ln.tax_category_suggestion(_t(spark, path).products)
+
+
+def collection_anomaly_scores(spark: SparkSession, path: str) -> DataFrame:
+    return _ln.collection_anomaly_scores(_detail(spark, path))
+
+
+# Dataset jobs; output goes to a fresh folder under the session's spark.checkpoint.dir.
+def load_audit_dataset(spark: SparkSession, path: str) -> DataFrame:
+    return _jobs.load_audit_dataset(spark, path)
+
+
+def validate_audit_dataset(spark: SparkSession, path: str) -> DataFrame:
+    return _jobs.validate_audit_dataset(spark, path)
+
+
+def run_all_reports(spark: SparkSession, path: str) -> DataFrame:
+    return _jobs.run_all_reports(spark, path)
+
+
+def export_bi_datasets(spark: SparkSession, path: str) -> DataFrame:
+    return _jobs.export_bi_datasets(spark, path)
+
+
+def upsert_invoice_versions(spark: SparkSession, path: str) -> DataFrame:
+    return _jobs.upsert_invoice_versions(spark, path)
