@@ -22,6 +22,7 @@ from levyaudit.plans import learning as _ln
 from levyaudit.plans import rates as _rates
 from levyaudit.plans import reporting as _rp
 from levyaudit.sources.tables import AuditTables, load_conformed, read_table
+from levyaudit.streaming import jobs as _st
 
 
 def _t(spark: SparkSession, path: str) -> AuditTables:
@@ -313,3 +314,24 @@ def export_bi_datasets(spark: SparkSession, path: str) -> DataFrame:
 
 def upsert_invoice_versions(spark: SparkSession, path: str) -> DataFrame:
     return _jobs.upsert_invoice_versions(spark, path)
+
+
+# Streaming jobs over the dataset folder's invoice and line files.
+def stream_collection_findings(spark: SparkSession, path: str) -> DataFrame:
+    return _st.stream_collection_findings(spark, path)
+
+
+def stream_nexus_monitor(spark: SparkSession, path: str) -> DataFrame:
+    return _st.stream_nexus_monitor(spark, path)
+
+
+def stream_daily_sales_with_lateness(spark: SparkSession, path: str) -> DataFrame:
+    return _st.stream_daily_sales_with_lateness(spark, path)
+
+
+def stream_unsupported_exemption_alerts(spark: SparkSession, path: str) -> DataFrame:
+    return _st.stream_unsupported_exemption_alerts(spark, path)
+
+
+def stream_line_deduplication(spark: SparkSession, path: str) -> DataFrame:
+    return _st.stream_line_deduplication(spark, path)
