@@ -36,7 +36,9 @@ def stream_table(
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if landing:
         return conform_table(reader.parquet(f"{landing.rstrip('/')}/{name}"), name)
-    return conform_table(reader.option("pathGlobFilter", f"{name}.parquet").parquet(path.rstrip("/") + "/"), name)
+    # A glob path: the file source then lists the table's single file, or the
+    # part files of its folder, whichever layout the dataset uses.
+    return conform_table(reader.parquet(f"{path.rstrip('/')}/{name}.parque[t]"), name)
 
 
 _INVOICE_SCHEMA = SCHEMAS["invoices"]

@@ -1,0 +1,50 @@
+"""Every report with a SQL statement of its result, against DuckDB on the same tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+from decimal import Decimal
+
+import duckdb
+import pytest
+
+from levyaudit import queries as q
+from levyaudit.plans import reference_sql as ref
+from levyaudit.sources.schemas import TABLE_NAMES
+
+NAMES = sorted(n for n in dir(ref) if n.isupper() and n != "CONFORMED" and not n.startswith("_"))
+# Reports whose contract states no row order.
+UNORDERED = {"TRANSACTION_DETAIL", "EFFECTIVE_RATE_LOOKUP", "EXPECTED_TAX"}
+
+
+def _norm(v):
+    if isinstance(v, Decimal):
+        return str(v.normalize())
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None).isoformat()
+    if isinstance(v, dt.date):
+        return v.isoformat()
+    if isinstance(v, bool):
+        return str(int(v))
+    return v if v is None else str(v)
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def dataset(request, data_dir):
+    path = str(data_dir / request.param)
+    con = duckdb.connect()
+    for t in TABLE_NAMES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}/{t}.parquet')")
+    return path, con
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_matches_reference_sql(spark, dataset, name):
+    path, con = dataset
+    got = [tuple(_norm(v) for v in r) for r in getattr(q, name.lower())(spark, path).collect()]
+    want = [tuple(_norm(v) for v in r) for r in con.execute(getattr(ref, name)).fetchall()]
+    assert got, "the report should not be empty on this data"
+    if name in UNORDERED:
+        assert sorted(map(repr, got)) == sorted(map(repr, want))
+    else:
+        assert got == want
