@@ -117,8 +117,14 @@ def latest_versions(invoices: DataFrame) -> DataFrame:
     return latest.select("transaction_id", *[F.col(f"_v.{c}").alias(c) for c in cols])
 
 
-def conform(raw: AuditTables) -> AuditTables:
-    """The conformed dataset: repeated rows once, latest invoice versions."""
+def conform(raw: AuditTables, unique_keys: bool = False) -> AuditTables:
+    """The conformed dataset: repeated rows once, latest invoice versions.
+
+    With ``unique_keys`` the six reference tables are taken as delivered: when
+    their primary key holds no value twice they cannot contain repeated rows,
+    and skipping the whole-row distinct lets each report read only the columns
+    it uses.
+    """
     out = {}
     for name, df in raw.items():
         if name == "invoices":
@@ -127,13 +133,17 @@ def conform(raw: AuditTables) -> AuditTables:
             # Rows sharing a line_id are copies of one line.
             out[name] = df.dropDuplicates(["line_id"])
         else:
-            out[name] = df.dropDuplicates()
+            out[name] = df if unique_keys else df.dropDuplicates()
     return AuditTables(**out)
 
 
-def load_conformed(spark: SparkSession, path: str, fmt: str = "parquet") -> AuditTables:
-    """Read and conform the dataset under ``path``; lazy, nothing is computed."""
-    return conform(read_tables(spark, path, fmt))
+def load_conformed(spark: SparkSession, path: str, fmt: str = "parquet", unique_keys: bool = True) -> AuditTables:
+    """Read and conform the dataset under ``path``; lazy, nothing is computed.
+
+    By default the reference tables are trusted to have unique primary keys
+    (see ``conform``); pass ``unique_keys=False`` for sources that may repeat rows.
+    """
+    return conform(read_tables(spark, path, fmt), unique_keys)
 
 
 def read_conformed(spark: SparkSession, path: str) -> AuditTables:
