@@ -67,10 +67,12 @@ def detail_rows(t: AuditTables, invoices: DataFrame | None = None, extra: tuple[
     customers = t.customers.select("customer_id", "customer_name", "customer_type")
     jurisdictions = t.jurisdictions.select("jurisdiction_id", "state_code")
     products = t.products.select("product_id", "sku", "tax_category")
+    # Customers and jurisdictions join the invoice headers, which are fewer and
+    # narrower than the lines; the lines then meet the headers on
+    # transaction_id, the key they are already partitioned by.
+    headers = head.join(customers, "customer_id").join(jurisdictions, "jurisdiction_id")
     joined = (
-        lines.join(head, "transaction_id")
-        .join(customers, "customer_id")
-        .join(jurisdictions, "jurisdiction_id")
+        lines.join(headers, "transaction_id")
         .join(products, "product_id")
         .withColumn("line_amount", amount(F.col("quantity"), F.col("unit_price")))
     )

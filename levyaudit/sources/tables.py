@@ -10,6 +10,7 @@ orphans, NULLs and out-of-range values.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, fields, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -75,32 +76,52 @@ def conform_table(df: DataFrame, name: str) -> DataFrame:
     return out
 
 
-def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
+def _needs_presence_check(name: str) -> bool:
+    """Tables where an omitted column differs from a NULL one: defaults, or a generated key."""
+    return name in DEFAULTS or name == "tax_rates"
+
+
+def file_columns(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> set[str]:
+    """Column names a stored table carries (its footer or header line)."""
+    reader = spark.read.format(fmt)
+    if fmt == "csv":
+        reader = reader.option("header", True)
+    return set(reader.load(table_path(path, name, fmt)).columns)
+
+
+def read_table(
+    spark: SparkSession, path: str, name: str, fmt: str = "parquet", present: set[str] | None = None
+) -> DataFrame:
     """Read one table with its declared schema.
 
     ``fmt`` is a Spark source format (``parquet``, ``csv``, ``orc``, ``json``)
     read from ``<path>/<name>.<fmt>``, or ``table`` to read the catalog table
-    ``<path>.<name>``.
+    ``<path>.<name>``. ``present`` names the columns the stored table carries;
+    it is looked up when the table has defaulted columns and it is not given.
     """
     if fmt == "table":
         return conform_table(spark.table(f"{path}.{name}"), name)
-    location = table_path(path, name, fmt)
-    reader = spark.read.format(fmt)
-    if fmt == "csv":
-        reader = reader.option("header", True)
-    # The footer (or header line) tells which declared columns the file
-    # carries; those are then read with their declared types.
-    present = set(reader.load(location).columns)
+    if present is None:
+        present = file_columns(spark, path, name, fmt) if _needs_presence_check(name) else {
+            f.name for f in SCHEMAS[name].fields
+        }
     declared = T.StructType([f for f in SCHEMAS[name].fields if f.name in present])
     raw = spark.read.format(fmt).schema(declared)
     if fmt == "csv":
         raw = raw.option("header", True).option("mode", "FAILFAST")
-    return conform_table(raw.load(location), name)
+    return conform_table(raw.load(table_path(path, name, fmt)), name)
 
 
 def read_tables(spark: SparkSession, path: str, fmt: str = "parquet") -> AuditTables:
-    """Read all eight tables as delivered (typed, defaults filled, not deduplicated)."""
-    return AuditTables(**{name: read_table(spark, path, name, fmt) for name in TABLE_NAMES})
+    """Read all eight tables as delivered (typed, defaults filled, not deduplicated).
+
+    The column lists of the tables with defaults are fetched concurrently;
+    each is a metadata read of one footer or header.
+    """
+    checked = [n for n in TABLE_NAMES if _needs_presence_check(n)] if fmt != "table" else []
+    with ThreadPoolExecutor(max_workers=max(1, len(checked))) as pool:
+        columns = dict(zip(checked, pool.map(lambda n: file_columns(spark, path, n, fmt), checked)))
+    return AuditTables(**{name: read_table(spark, path, name, fmt, columns.get(name)) for name in TABLE_NAMES})
 
 
 def latest_versions(invoices: DataFrame) -> DataFrame:
@@ -117,6 +138,18 @@ def latest_versions(invoices: DataFrame) -> DataFrame:
     return latest.select("transaction_id", *[F.col(f"_v.{c}").alias(c) for c in cols])
 
 
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """Each invoice line once.
+
+    Rows sharing a ``line_id`` are copies, so they share the transaction too;
+    de-duplicating on (transaction_id, line_id) after hash-partitioning by
+    ``transaction_id`` gives the same rows, and leaves the lines partitioned
+    the way the invoice join and the per-invoice totals need them, which
+    saves a shuffle of the largest table.
+    """
+    return lines.repartition("transaction_id").dropDuplicates(["transaction_id", "line_id"])
+
+
 def conform(raw: AuditTables, unique_keys: bool = False) -> AuditTables:
     """The conformed dataset: repeated rows once, latest invoice versions.
 
@@ -130,8 +163,7 @@ def conform(raw: AuditTables, unique_keys: bool = False) -> AuditTables:
         if name == "invoices":
             out[name] = latest_versions(df)
         elif name == "invoice_lines":
-            # Rows sharing a line_id are copies of one line.
-            out[name] = df.dropDuplicates(["line_id"])
+            out[name] = distinct_lines(df)
         else:
             out[name] = df if unique_keys else df.dropDuplicates()
     return AuditTables(**out)
