@@ -31,9 +31,10 @@ def customer_risk_ranking(detail_flagged: DataFrame) -> DataFrame:
     rather than a single-partition global window.
     """
     exposure = _unsupported_tax() + floored_shortfall()
+    # Written once to the checkpoint folder: the totals are read by the ranking and the final join.
     totals = detail_flagged.groupBy("customer_name").agg(F.sum(exposure).alias("_total")).where(
         F.col("_total") > 0
-    )
+    ).checkpoint(eager=True)
     levels = totals.groupBy("_total").agg(F.count(F.lit(1)).alias("_n"))
     ranked_levels = running_totals(levels, [], ["_total"], sums={"_cum": "_n"}, descending=True).select(
         "_total", (F.col("_cum") - F.col("_n") + 1).cast("int").alias("risk_rank")
