@@ -21,6 +21,7 @@ from levyaudit.plans import nexus as nx
 from levyaudit.plans import reconciliation as rc
 from levyaudit.plans import reporting as rp
 from levyaudit.plans import validation as va
+from levyaudit.sources.schemas import SCHEMAS
 from levyaudit.sources.sinks import export_csv, fresh_output, save_table
 from levyaudit.sources.tables import AuditTables, conform, latest_versions, read_conformed, read_table, read_tables, table_path
 
@@ -157,38 +158,49 @@ def merge_invoice_batch(current: DataFrame | None, batch: DataFrame) -> DataFram
 
 
 def upsert_invoice_versions(
-    spark: SparkSession, path: str, target: str | None = None, batch_format: str = "yyyy-QQ"
+    spark: SparkSession,
+    path: str,
+    target: str | None = None,
+    batch_format: str = "yyyy-QQ",
+    block_size: int = 1 << 20,
 ) -> DataFrame:
     """Merge raw invoice rows, batch by batch in ``recorded_at`` order, into a table keyed by transaction.
 
-    Batches are the periods of ``recorded_at`` named by ``batch_format``. Each
-    merge writes a new snapshot folder and then appends the batch to a commit
-    log; a restarted run skips the batches already in the log and continues
-    from the last committed snapshot, so no row is lost or doubled.
+    Batches are the periods of ``recorded_at`` named by ``batch_format``. The
+    target is partitioned into blocks of ``block_size`` consecutive
+    transaction ids; a batch reads and rewrites only the blocks it touches
+    (dynamic partition overwrite), which for ledgers numbering transactions as
+    they arrive is the newest block plus the blocks of corrected invoices.
+    The merged blocks are checkpointed before they replace the old ones, and
+    each batch is appended to a commit log after its write: a restarted run
+    skips committed batches and re-merges any half-written one, which is
+    idempotent, so no row is lost or doubled.
     """
     target = target or fresh_output(spark, "invoices")
+    block = F.floor(F.col("transaction_id") / F.lit(block_size)).cast("long")
     raw = read_table(spark, path, "invoices").withColumn(
         "_batch", F.date_format(F.col("recorded_at"), batch_format)
     )
     log = _applied_batches(spark, target)
-    done: dict[str, int] = {}
-    if log is not None:
-        done = {r["batch"]: r["version"] for r in log.select("batch", "version").collect()}
+    done = set() if log is None else {r["batch"] for r in log.select("batch").collect()}
     # The batch names (a few per year of ledger) are the only values read on the driver.
     batches = [r["_batch"] for r in raw.select("_batch").distinct().orderBy("_batch").collect()]
-    version = max(done.values(), default=0)
-    current = spark.read.parquet(f"{target}/v{version:06d}") if version else None
+    table = f"{target}/table"
     for name in batches:
         if name in done:
             continue
-        version += 1
-        merged = merge_invoice_batch(current, raw.where(F.col("_batch") == name).drop("_batch"))
-        snapshot = f"{target}/v{version:06d}"
-        save_table(merged, snapshot)
-        spark.range(1).select(F.lit(name).alias("batch"), F.lit(version).alias("version")).write.mode(
-            "append"
-        ).json(f"{target}/_log")
-        current = spark.read.parquet(snapshot)
-    if current is None:
-        return raw.drop("_batch").limit(0)
-    return current.orderBy("transaction_id")
+        batch = raw.where(F.col("_batch") == name).drop("_batch").withColumn("id_block", block)
+        try:
+            stored = spark.read.parquet(table)
+            touched = batch.select("id_block").distinct()
+            current = stored.join(touched, "id_block", "left_semi")
+        except AnalysisException:
+            current = None
+        merged = merge_invoice_batch(current, batch).withColumn("id_block", block).checkpoint(eager=True)
+        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("id_block").parquet(table)
+        spark.range(1).select(F.lit(name).alias("batch")).write.mode("append").json(f"{target}/_log")
+    columns = [f.name for f in SCHEMAS["invoices"].fields]
+    try:
+        return spark.read.parquet(table).select(*columns).orderBy("transaction_id")
+    except AnalysisException:
+        return raw.select(*columns).limit(0)
