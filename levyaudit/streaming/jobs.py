@@ -35,7 +35,8 @@ def stream_table(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if landing:
-        return conform_table(reader.parquet(f"{landing.rstrip('/')}/{name}"), name)
+        # Files may land directly or inside folders written by other jobs.
+        return conform_table(reader.option("recursiveFileLookup", True).parquet(f"{landing.rstrip('/')}/{name}"), name)
     # A glob path: the file source then lists the table's single file, or the
     # part files of its folder, whichever layout the dataset uses.
     return conform_table(reader.parquet(f"{path.rstrip('/')}/{name}.parque[t]"), name)
@@ -48,14 +49,21 @@ _LINE_SCHEMA = SCHEMAS["invoice_lines"]
 def _newer_versions(batch: DataFrame, known: DataFrame) -> DataFrame:
     """Invoice rows of ``batch`` more recently recorded than every version already stored."""
     latest = ep.latest_by_key(batch.dropDuplicates(), "transaction_id", ["recorded_at"])
-    stored = known.groupBy("transaction_id").agg(F.max("recorded_at").alias("_seen"))
+    stored = (
+        known.join(latest.select("transaction_id"), "transaction_id", "left_semi")
+        .groupBy("transaction_id").agg(F.max("recorded_at").alias("_seen"))
+    )
     return latest.join(stored, "transaction_id", "left").where(
         F.col("_seen").isNull() | (F.col("recorded_at") > F.col("_seen"))
     ).drop("_seen")
 
 
 def stream_line_deduplication(
-    spark: SparkSession, path: str, output: str | None = None, landing: str | None = None
+    spark: SparkSession,
+    path: str,
+    output: str | None = None,
+    landing: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Append streamed invoice lines to the conformed line table, dropping re-delivered ones.
 
@@ -72,7 +80,7 @@ def stream_line_deduplication(
         ep.write_epoch(fresh, root, "lines", epoch)
         ep.commit(spark, root, epoch)
 
-    ep.run_available(stream_table(spark, path, "invoice_lines", landing), process, f"{root}/_checkpoint")
+    ep.run_available(stream_table(spark, path, "invoice_lines", landing, files_per_batch), process, f"{root}/_checkpoint")
     done = ep.committed_epoch(spark, root)
     return ep.read_table(spark, root, "lines", _LINE_SCHEMA, done).drop("epoch").orderBy("line_id")
 
@@ -86,7 +94,11 @@ _ALERT_SCHEMA = T.StructType([
 
 
 def stream_unsupported_exemption_alerts(
-    spark: SparkSession, path: str, output: str | None = None, landing: str | None = None
+    spark: SparkSession,
+    path: str,
+    output: str | None = None,
+    landing: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep the current list of exempt invoices with no valid certificate as versions arrive.
 
@@ -111,7 +123,7 @@ def stream_unsupported_exemption_alerts(
         ep.write_epoch(alerts, root, "alerts", epoch)
         ep.commit(spark, root, epoch)
 
-    ep.run_available(stream_table(spark, path, "invoices", landing), process, f"{root}/_checkpoint")
+    ep.run_available(stream_table(spark, path, "invoices", landing, files_per_batch), process, f"{root}/_checkpoint")
     done = ep.committed_epoch(spark, root)
     current = ep.latest_by_key(ep.read_table(spark, root, "alerts", _ALERT_SCHEMA, done), "transaction_id", ["recorded_at"])
     return current.where(F.col("listed")).select(
@@ -130,7 +142,11 @@ _FINDING_SCHEMA = T.StructType([
 
 
 def stream_collection_findings(
-    spark: SparkSession, path: str, output: str | None = None, landing: str | None = None
+    spark: SparkSession,
+    path: str,
+    output: str | None = None,
+    landing: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Flag under- and over-collected lines as invoices and lines arrive, keyed by line.
 
@@ -150,8 +166,8 @@ def stream_collection_findings(
         cols.append(F.lit(None).cast(other).alias("line" if kind == "invoice" else "invoice"))
         return df.select(*cols)
 
-    invoices = tagged(stream_table(spark, path, "invoices", landing), "invoice", inv_cols, _LINE_SCHEMA)
-    lines = tagged(stream_table(spark, path, "invoice_lines", landing), "line", line_cols, _INVOICE_SCHEMA)
+    invoices = tagged(stream_table(spark, path, "invoices", landing, files_per_batch), "invoice", inv_cols, _LINE_SCHEMA)
+    lines = tagged(stream_table(spark, path, "invoice_lines", landing, files_per_batch), "line", line_cols, _INVOICE_SCHEMA)
     events = invoices.unionByName(lines)
 
     def process(batch: DataFrame, epoch: int) -> None:
@@ -169,8 +185,8 @@ def stream_collection_findings(
         touched = all_inv.where(F.col("epoch") == epoch).select("transaction_id").unionByName(
             all_lines.where(F.col("epoch") == epoch).select("transaction_id")
         ).distinct()
-        current = ep.latest_by_key(all_inv.drop("epoch"), "transaction_id", ["recorded_at"]).join(
-            touched, "transaction_id", "left_semi"
+        current = ep.latest_by_key(
+            all_inv.drop("epoch").join(touched, "transaction_id", "left_semi"), "transaction_id", ["recorded_at"]
         )
         scope = ref.with_table("invoices", current).with_table(
             "invoice_lines", all_lines.drop("epoch").join(touched, "transaction_id", "left_semi")
@@ -210,7 +226,11 @@ def _first_recorded(batch: DataFrame, seen: DataFrame) -> DataFrame:
 
 
 def stream_nexus_monitor(
-    spark: SparkSession, path: str, output: str | None = None, landing: str | None = None
+    spark: SparkSession,
+    path: str,
+    output: str | None = None,
+    landing: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """One alert per state when gross sales of invoices received so far first reach its threshold.
 
@@ -256,7 +276,7 @@ def stream_nexus_monitor(
         ep.write_epoch(first, root, "alerts", epoch)
         ep.commit(spark, root, epoch)
 
-    ep.run_available(stream_table(spark, path, "invoices", landing), process, f"{root}/_checkpoint")
+    ep.run_available(stream_table(spark, path, "invoices", landing, files_per_batch), process, f"{root}/_checkpoint")
     done = ep.committed_epoch(spark, root)
     return ep.read_table(spark, root, "alerts", _NEXUS_ALERT_SCHEMA, done).drop("epoch").orderBy("alerted_at", "state_code")
 
@@ -282,7 +302,12 @@ def _daily(rows: DataFrame) -> DataFrame:
 
 
 def stream_daily_sales_with_lateness(
-    spark: SparkSession, path: str, lateness_days: int = 7, output: str | None = None, landing: str | None = None
+    spark: SparkSession,
+    path: str,
+    lateness_days: int = 7,
+    output: str | None = None,
+    landing: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Daily sales per state by sale date, dropping invoices recorded too long after their sale day.
 
@@ -326,7 +351,7 @@ def stream_daily_sales_with_lateness(
             ep.write_epoch(closing, root, "final_days", epoch)
         ep.commit(spark, root, epoch)
 
-    ep.run_available(stream_table(spark, path, "invoices", landing), process, f"{root}/_checkpoint")
+    ep.run_available(stream_table(spark, path, "invoices", landing, files_per_batch), process, f"{root}/_checkpoint")
     done = ep.committed_epoch(spark, root)
     received = ep.read_table(spark, root, "received", _ACCEPTED_SCHEMA, done).drop("epoch")
     return _daily(received).select("state_code", "txn_date", "invoices", "gross_sales", "late_invoices").orderBy(

@@ -91,3 +91,36 @@ def test_stream_nexus_monitor_alerts_once(spark, scratch):
     path = write(spark, f"{scratch}/in")
     alerts = [tuple(r) for r in st.stream_nexus_monitor(spark, path, f"{scratch}/nexus").collect()]
     assert [(a[0], a[2], a[3]) for a in alerts] == [("FL", 1017, D("123600.00"))]
+
+
+def test_streams_resume_over_landing_files(spark, scratch):
+    """Three arrivals, one file per micro-batch; the job stops after two and restarts on the third."""
+    data = _faulty()
+    path = write(spark, f"{scratch}/ref", data)
+    invoices = data["invoices"]
+    lines = data["invoice_lines"]
+    parts = [
+        (invoices[:8], lines[:10]),
+        (invoices[8:16], lines[10:18]),
+        (invoices[16:], lines[18:]),  # holds the corrected invoice version and the repeated line
+    ]
+    landing = f"{scratch}/landing"
+    out = f"{scratch}/out"
+
+    def land(i):
+        inv, ln = parts[i]
+        write_part(spark, f"{landing}/invoices/part-{i}.parquet", "invoices", inv)
+        write_part(spark, f"{landing}/invoice_lines/part-{i}.parquet", "invoice_lines", ln)
+
+    land(0)
+    land(1)
+    st.stream_collection_findings(spark, path, out, landing, files_per_batch=1).collect()
+    land(2)
+    resumed = sorted(tuple(r) for r in st.stream_collection_findings(spark, path, out, landing, files_per_batch=1).collect())
+    assert resumed == sorted(tuple(r) for r in q.collection_findings(spark, path).collect())
+
+
+def write_part(spark, target, name, rows):
+    from levyaudit.sources.schemas import SCHEMAS
+
+    spark.createDataFrame(rows, SCHEMAS[name]).coalesce(1).write.mode("overwrite").parquet(target)
