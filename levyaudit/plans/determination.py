@@ -194,15 +194,21 @@ def stale_rate_charges(detail: DataFrame, tax_rates: DataFrame) -> DataFrame:
     its collected tax equals the amount at the prior rate, rounded, and differs
     from the amount at the rate in force.
     """
-    w = Window.partitionBy("jurisdiction_id", "tax_category").orderBy("effective_from", "rate_id")
-    # Rate versions are few per jurisdiction and category; the lag runs on the rate table only.
+    # Versions starting strictly earlier, by day number; the latest of them
+    # (highest rate_id among equal starts) is the prior version. Rate versions
+    # are few per jurisdiction and category, so the window is small.
+    earlier = (
+        Window.partitionBy("jurisdiction_id", "tax_category")
+        .orderBy(F.unix_date("effective_from"))
+        .rangeBetween(Window.unboundedPreceding, -1)
+    )
     prior = (
         tax_rates.select(
-            "rate_id", "jurisdiction_id", "tax_category", "effective_from",
-            F.lag("combined_rate").over(w).alias("prior_rate"),
-            F.lag("effective_from").over(w).alias("_prior_from"),
+            "rate_id",
+            F.max_by("combined_rate", F.struct("effective_from", "rate_id")).over(earlier).alias("prior_rate"),
+            F.count(F.lit(1)).over(earlier).alias("_earlier"),
         )
-        .where(F.col("_prior_from").isNotNull() & (F.col("_prior_from") < F.col("effective_from")))
+        .where(F.col("_earlier") > 0)
         .select("rate_id", "prior_rate")
     )
     rows = detail.where(taxable_not_exempt() & F.col("rate_id").isNotNull()).join(prior, "rate_id")

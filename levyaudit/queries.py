@@ -335,3 +335,13 @@ def stream_unsupported_exemption_alerts(spark: SparkSession, path: str) -> DataF
 
 def stream_line_deduplication(spark: SparkSession, path: str) -> DataFrame:
     return _st.stream_line_deduplication(spark, path)
+
+
+# Further audit queries.
+def lapsed_certificate_sales(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return _ex.lapsed_certificate_sales(t, _d.detail_rows(t))
+
+
+def registration_lag(spark: SparkSession, path: str) -> DataFrame:
+    return _nx.registration_lag(_t(spark, path))
