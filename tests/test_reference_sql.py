@@ -13,7 +13,7 @@ from levyaudit.plans import reference_sql as ref
 from levyaudit.sources.schemas import TABLE_NAMES
 
 NAMES = sorted(n for n in dir(ref) if n.isupper() and n != "CONFORMED" and not n.startswith("_"))
-# Reports whose contract states no row order.
+# Reports that define no row order.
 UNORDERED = {"TRANSACTION_DETAIL", "EFFECTIVE_RATE_LOOKUP", "EXPECTED_TAX"}
 
 
