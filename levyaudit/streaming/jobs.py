@@ -67,20 +67,21 @@ def stream_line_deduplication(
 ) -> DataFrame:
     """Append streamed invoice lines to the conformed line table, dropping re-delivered ones.
 
-    The line table itself is the set of seen ``line_id`` values, so the check
-    survives restarts.
+    Seen ``line_id`` values live in the stream's keyed state store (hash
+    partitioned by key and saved with the checkpoint), so a micro-batch looks
+    up only its own keys instead of scanning the stored line table, and the
+    check survives restarts.
     """
     root = output or fresh_output(spark, "stream-lines")
 
     def process(batch: DataFrame, epoch: int) -> None:
         if epoch <= ep.committed_epoch(spark, root):
             return
-        seen = ep.read_table(spark, root, "lines", _LINE_SCHEMA, epoch - 1).select("line_id")
-        fresh = batch.dropDuplicates(["line_id"]).join(seen, "line_id", "left_anti")
-        ep.write_epoch(fresh, root, "lines", epoch)
+        ep.write_epoch(batch, root, "lines", epoch)
         ep.commit(spark, root, epoch)
 
-    ep.run_available(stream_table(spark, path, "invoice_lines", landing, files_per_batch), process, f"{root}/_checkpoint")
+    lines = stream_table(spark, path, "invoice_lines", landing, files_per_batch).dropDuplicates(["line_id"])
+    ep.run_available(lines, process, f"{root}/_checkpoint")
     done = ep.committed_epoch(spark, root)
     return ep.read_table(spark, root, "lines", _LINE_SCHEMA, done).drop("epoch").orderBy("line_id")
 
@@ -167,7 +168,9 @@ def stream_collection_findings(
         return df.select(*cols)
 
     invoices = tagged(stream_table(spark, path, "invoices", landing, files_per_batch), "invoice", inv_cols, _LINE_SCHEMA)
-    lines = tagged(stream_table(spark, path, "invoice_lines", landing, files_per_batch), "line", line_cols, _INVOICE_SCHEMA)
+    # Re-delivered lines are dropped by the stream's keyed state, before the union.
+    fresh_lines = stream_table(spark, path, "invoice_lines", landing, files_per_batch).dropDuplicates(["line_id"])
+    lines = tagged(fresh_lines, "line", line_cols, _INVOICE_SCHEMA)
     events = invoices.unionByName(lines)
 
     def process(batch: DataFrame, epoch: int) -> None:
@@ -177,8 +180,7 @@ def stream_collection_findings(
         batch_lines = batch.where(F.col("_kind") == "line").select("line.*")
         known_inv = ep.read_table(spark, root, "invoices", _INVOICE_SCHEMA, epoch - 1)
         ep.write_epoch(_newer_versions(batch_inv, known_inv), root, "invoices", epoch)
-        seen = ep.read_table(spark, root, "lines", _LINE_SCHEMA, epoch - 1).select("line_id")
-        ep.write_epoch(batch_lines.dropDuplicates(["line_id"]).join(seen, "line_id", "left_anti"), root, "lines", epoch)
+        ep.write_epoch(batch_lines, root, "lines", epoch)
 
         all_inv = ep.read_table(spark, root, "invoices", _INVOICE_SCHEMA, epoch)
         all_lines = ep.read_table(spark, root, "lines", _LINE_SCHEMA, epoch)

@@ -8,6 +8,7 @@ from decimal import Decimal as D
 
 from levyaudit import queries as q
 from levyaudit.plans import jobs
+from levyaudit.sources.schemas import SCHEMAS
 from levyaudit.sources.tables import latest_versions, read_table
 from levyaudit.streaming import jobs as st
 from tests.example_data import tables, write
@@ -120,6 +121,22 @@ def test_streams_resume_over_landing_files(spark, scratch):
     assert resumed == sorted(tuple(r) for r in q.collection_findings(spark, path).collect())
 
 
+def test_line_deduplication_remembers_lines_across_restarts(spark, scratch):
+    """A line delivered again in a later file, after the job stopped and restarted, is dropped."""
+    lines = tables()["invoice_lines"]
+    path = write(spark, f"{scratch}/ref")
+    landing = f"{scratch}/landing"
+    out = f"{scratch}/out"
+    write_part(spark, f"{landing}/invoice_lines/part-0.parquet", "invoice_lines", lines[:12] + [lines[3]])
+    write_part(spark, f"{landing}/invoice_lines/part-1.parquet", "invoice_lines", lines[12:15])
+    first = st.stream_line_deduplication(spark, path, out, landing, files_per_batch=1)
+    assert sorted(r["line_id"] for r in first.collect()) == sorted(r[0] for r in lines[:15])
+    again = [lines[0], lines[14]] + lines[15:] + [lines[15]]
+    write_part(spark, f"{landing}/invoice_lines/part-2.parquet", "invoice_lines", again)
+    resumed = st.stream_line_deduplication(spark, path, out, landing, files_per_batch=1).collect()
+    assert sorted(tuple(r) for r in resumed) == sorted(tuple(r) for r in spark.createDataFrame(lines, SCHEMAS["invoice_lines"]).collect())
+
+
 def write_part(spark, target, name, rows):
     from levyaudit.sources.schemas import SCHEMAS
 
