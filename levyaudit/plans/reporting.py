@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from levyaudit.functions.money import amount, money, percent
@@ -108,15 +108,19 @@ def exposure_summary(t: AuditTables, detail_flagged: DataFrame) -> DataFrame:
         .agg(F.sum("tax_collected").alias("_unfiled"))
     )
 
-    def row(df: DataFrame, label: str, col: str, pos: int) -> DataFrame:
-        return df.select(
+    def entry(label: str, col: str, pos: int) -> Column:
+        return F.struct(
             F.lit(label).alias("exposure_type"),
             money(F.coalesce(F.col(col), F.lit(0))).alias("amount"),
             F.lit(pos).alias("_pos"),
         )
 
-    rows = row(both, UNDER_COLLECTED, "_under", 1).unionByName(row(both, UNSUPPORTED, "_unsupported", 2))
-    rows = rows.unionByName(row(unfiled, NOT_REMITTED, "_unfiled", 3))
+    # Both detail totals come from one pass; exploding the single aggregate row
+    # keeps the union from planning (and running) that pass once per total.
+    totals = both.select(
+        F.explode(F.array(entry(UNDER_COLLECTED, "_under", 1), entry(UNSUPPORTED, "_unsupported", 2))).alias("_e")
+    ).select("_e.*")
+    rows = totals.unionByName(unfiled.select(entry(NOT_REMITTED, "_unfiled", 3).alias("_e")).select("_e.*"))
     return rows.orderBy("_pos").drop("_pos")
 
 
