@@ -104,27 +104,29 @@ def stream_unsupported_exemption_alerts(
     """Keep the current list of exempt invoices with no valid certificate as versions arrive.
 
     Each newer version of an invoice replaces the earlier one: listed if it is
-    exempt and unsupported, otherwise removed. Certificates are reference data.
+    exempt and unsupported, otherwise removed. The latest version per invoice
+    is a streaming aggregation kept in the stream's keyed state; in update
+    mode each micro-batch receives the current version of just the invoices
+    it touched, so no stored history is scanned. Certificates are reference
+    data.
     """
     root = output or fresh_output(spark, "stream-exemptions")
     certificates = load_conformed(spark, path).exemption_certificates
 
-    def process(batch: DataFrame, epoch: int) -> None:
+    def process(current: DataFrame, epoch: int) -> None:
         if epoch <= ep.committed_epoch(spark, root):
             return
-        known = ep.read_table(spark, root, "invoices", _INVOICE_SCHEMA, epoch - 1)
-        newer = _newer_versions(batch, known)
-        ep.write_epoch(newer, root, "invoices", epoch)
-        newer = ep.read_table(spark, root, "invoices", _INVOICE_SCHEMA, epoch).where(F.col("epoch") == epoch)
-        bad = unsupported_exemptions(newer, certificates).select("transaction_id", F.lit(True).alias("listed"))
-        alerts = newer.join(bad, "transaction_id", "left").select(
+        bad = unsupported_exemptions(current, certificates).select("transaction_id", F.lit(True).alias("listed"))
+        alerts = current.join(bad, "transaction_id", "left").select(
             "transaction_id", "invoice_no", "customer_id", "jurisdiction_id", "txn_date", "recorded_at",
             F.coalesce(F.col("listed"), F.lit(False)).alias("listed"),
         )
         ep.write_epoch(alerts, root, "alerts", epoch)
         ep.commit(spark, root, epoch)
 
-    ep.run_available(stream_table(spark, path, "invoices", landing, files_per_batch), process, f"{root}/_checkpoint")
+    invoices = stream_table(spark, path, "invoices", landing, files_per_batch)
+    latest = ep.latest_by_key(invoices, "transaction_id", ["recorded_at"])
+    ep.run_available(latest, process, f"{root}/_checkpoint", output_mode="update")
     done = ep.committed_epoch(spark, root)
     current = ep.latest_by_key(ep.read_table(spark, root, "alerts", _ALERT_SCHEMA, done), "transaction_id", ["recorded_at"])
     return current.where(F.col("listed")).select(

@@ -137,6 +137,27 @@ def test_line_deduplication_remembers_lines_across_restarts(spark, scratch):
     assert sorted(tuple(r) for r in resumed) == sorted(tuple(r) for r in spark.createDataFrame(lines, SCHEMAS["invoice_lines"]).collect())
 
 
+def test_exemption_alerts_follow_versions_across_restarts(spark, scratch):
+    """A correction arriving after a restart replaces its invoice; a stale older version changes nothing."""
+    invoices = tables()["invoices"]
+    corrected = invoices[1][:5] + (1,) + (invoices[1][6] + dt.timedelta(days=3),)
+    stale = invoices[2][:5] + (1 - invoices[2][5],) + (invoices[2][6] - dt.timedelta(days=1),)
+    data = tables()
+    data["invoices"] = invoices + [corrected, stale]
+    path = write(spark, f"{scratch}/ref", data)
+    landing = f"{scratch}/landing"
+    out = f"{scratch}/out"
+    write_part(spark, f"{landing}/invoices/part-0.parquet", "invoices", invoices[:10])
+    write_part(spark, f"{landing}/invoices/part-1.parquet", "invoices", invoices[10:])
+    before = sorted(tuple(r) for r in st.stream_unsupported_exemption_alerts(spark, path, out, landing, 1).collect())
+    assert before == sorted(tuple(r) for r in q.unsupported_exemptions(spark, write(spark, f"{scratch}/first")).collect())
+    write_part(spark, f"{landing}/invoices/part-2.parquet", "invoices", [corrected, invoices[3]])
+    write_part(spark, f"{landing}/invoices/part-3.parquet", "invoices", [stale])
+    after = sorted(tuple(r) for r in st.stream_unsupported_exemption_alerts(spark, path, out, landing, 1).collect())
+    assert after == sorted(tuple(r) for r in q.unsupported_exemptions(spark, path).collect())
+    assert after != before
+
+
 def write_part(spark, target, name, rows):
     from levyaudit.sources.schemas import SCHEMAS
 
