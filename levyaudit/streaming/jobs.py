@@ -214,6 +214,9 @@ _SEEN_SCHEMA = T.StructType([
     T.StructField("transaction_id", T.LongType()), T.StructField("state_code", T.StringType()),
     T.StructField("amount", T.DecimalType(18, 2)),
 ])
+_STATE_TOTAL_SCHEMA = T.StructType([
+    T.StructField("state_code", T.StringType()), T.StructField("received_sales", T.DecimalType(28, 2)),
+])
 _NEXUS_ALERT_SCHEMA = T.StructType([
     T.StructField("state_code", T.StringType()), T.StructField("alerted_at", T.TimestampType()),
     T.StructField("transaction_id", T.LongType()), T.StructField("sales_at_alert", T.DecimalType(28, 2)),
@@ -240,7 +243,9 @@ def stream_nexus_monitor(
 
     Invoices count in arrival order (``recorded_at``, then id), each by its
     first-recorded row; amounts come from the line table. Running totals per
-    state carry over between batches through the table of received invoices.
+    state carry over between batches as a snapshot table (one row per state)
+    written with every committed batch, so a batch reads the last snapshot,
+    not the history of received invoices.
     """
     root = output or fresh_output(spark, "stream-nexus")
     ref = load_conformed(spark, path)
@@ -251,8 +256,12 @@ def stream_nexus_monitor(
     def process(batch: DataFrame, epoch: int) -> None:
         if epoch <= ep.committed_epoch(spark, root):
             return
+        last = ep.committed_epoch(spark, root)
         seen = ep.read_table(spark, root, "received", _SEEN_SCHEMA, epoch - 1)
         alerted = ep.read_table(spark, root, "alerts", _NEXUS_ALERT_SCHEMA, epoch - 1).select("state_code")
+        opening = ep.read_table(spark, root, "totals", _STATE_TOTAL_SCHEMA, last).where(F.col("epoch") == last).select(
+            "state_code", F.col("received_sales").alias("_open")
+        )
         arrivals = (
             _first_recorded(batch, seen).join(states, "jurisdiction_id")
             .join(amounts, "transaction_id", "left")
@@ -260,7 +269,13 @@ def stream_nexus_monitor(
                     F.coalesce(F.col("invoice_amount"), F.lit(0)).cast("decimal(18,2)").alias("amount"))
         )
         ep.write_epoch(arrivals.select("transaction_id", "state_code", "amount"), root, "received", epoch)
-        opening = seen.groupBy("state_code").agg(F.sum("amount").alias("_open"))
+        received = ep.read_table(spark, root, "received", _SEEN_SCHEMA, epoch).where(F.col("epoch") == epoch)
+        added = received.groupBy("state_code").agg(F.sum("amount").alias("_added"))
+        totals = opening.join(added, "state_code", "full").select(
+            "state_code",
+            (F.coalesce(F.col("_open"), F.lit(0)) + F.coalesce(F.col("_added"), F.lit(0))).cast("decimal(28,2)").alias("received_sales"),
+        )
+        ep.write_epoch(totals, root, "totals", epoch)
         run = running_totals(
             arrivals.join(alerted, "state_code", "left_anti"), ["state_code"], ["recorded_at", "transaction_id"],
             sums={"_run": "amount"},

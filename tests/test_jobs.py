@@ -158,6 +158,24 @@ def test_exemption_alerts_follow_versions_across_restarts(spark, scratch):
     assert after != before
 
 
+def test_nexus_monitor_carries_state_totals_across_restarts(spark, scratch):
+    """Invoices arrive one file per batch, with a restart; totals carried between batches give the same alert."""
+    invoices = sorted(tables()["invoices"], key=lambda r: (r[6], r[0]))
+    path = write(spark, f"{scratch}/ref")
+    landing = f"{scratch}/landing"
+    out = f"{scratch}/out"
+    # FL's crossing invoice is the eleventh to arrive: it lands after the restart.
+    for i, part in enumerate((invoices[:4], invoices[4:8])):
+        write_part(spark, f"{landing}/invoices/part-{i}.parquet", "invoices", part)
+    assert st.stream_nexus_monitor(spark, path, out, landing, 1).count() == 0
+    write_part(spark, f"{landing}/invoices/part-2.parquet", "invoices", invoices[8:10])
+    write_part(spark, f"{landing}/invoices/part-3.parquet", "invoices", invoices[10:] + invoices[:2])
+    alerts = [tuple(r) for r in st.stream_nexus_monitor(spark, path, out, landing, 1).collect()]
+    assert [(a[0], a[2], a[3]) for a in alerts] == [("FL", 1017, D("123600.00"))]
+    totals = spark.read.parquet(f"{out}/totals").groupBy("epoch").count().collect()
+    assert sorted(r["epoch"] for r in totals) == [0, 1, 2, 3]
+
+
 def write_part(spark, target, name, rows):
     from levyaudit.sources.schemas import SCHEMAS
 
