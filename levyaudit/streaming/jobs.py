@@ -312,6 +312,9 @@ _DAY_SCHEMA = T.StructType([
 ])
 
 
+_CLOCK_SCHEMA = T.StructType([T.StructField("now", T.TimestampType())])
+
+
 def _daily(rows: DataFrame) -> DataFrame:
     return rows.groupBy("state_code", "txn_date").agg(
         F.count(F.when(~F.col("late"), 1)).alias("invoices"),
@@ -356,16 +359,31 @@ def stream_daily_sales_with_lateness(
                     too_late(F.col("recorded_at"), F.col("txn_date")).alias("late"),
                     "recorded_at")
         )
+        last = ep.committed_epoch(spark, root)
         ep.write_epoch(rows, root, "received", epoch)
-        written = ep.read_table(spark, root, "received", _ACCEPTED_SCHEMA, epoch)
-        ep.write_epoch(written.where((F.col("epoch") == epoch) & F.col("late")).drop("epoch"), root, "late_invoices", epoch)
-        # The latest arrival time is the only value read on the driver.
-        now = written.agg(F.max("recorded_at").alias("_now")).first()["_now"]
+        written = ep.read_table(spark, root, "received", _ACCEPTED_SCHEMA, epoch).where(F.col("epoch") == epoch).drop("epoch")
+        ep.write_epoch(written.where(F.col("late")), root, "late_invoices", epoch)
+        # Per-day partial sums of this batch: finalising days reads these
+        # (one row per state and day per batch), not every received invoice.
+        ep.write_epoch(_daily(written), root, "day_partials", epoch)
+        # The latest arrival time is the only value read on the driver; the
+        # clock table carries it between batches.
+        clock = ep.read_table(spark, root, "clock", _CLOCK_SCHEMA, last).where(F.col("epoch") == last).select("now")
+        now = written.select(F.col("recorded_at").alias("now")).unionByName(clock).agg(F.max("now")).first()[0]
+        ep.write_epoch(spark.createDataFrame([(now,)], _CLOCK_SCHEMA), root, "clock", epoch)
         finals = ep.read_table(spark, root, "final_days", _DAY_SCHEMA, epoch - 1).select("state_code", "txn_date")
         if now is not None:
             last_final_day = (now - dt.timedelta(days=lateness_days + 1)).date()
-            closing = _daily(written.where(F.col("txn_date") < F.lit(last_final_day)).drop("epoch")).join(
-                finals, ["state_code", "txn_date"], "left_anti"
+            partials = ep.read_table(spark, root, "day_partials", _DAY_SCHEMA, epoch)
+            closing = (
+                partials.where(F.col("txn_date") < F.lit(last_final_day))
+                .groupBy("state_code", "txn_date")
+                .agg(
+                    F.sum("invoices").alias("invoices"),
+                    F.sum("gross_sales").cast("decimal(18,2)").alias("gross_sales"),
+                    F.sum("late_invoices").alias("late_invoices"),
+                )
+                .join(finals, ["state_code", "txn_date"], "left_anti")
             )
             ep.write_epoch(closing, root, "final_days", epoch)
         ep.commit(spark, root, epoch)

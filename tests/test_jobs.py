@@ -176,6 +176,31 @@ def test_nexus_monitor_carries_state_totals_across_restarts(spark, scratch):
     assert sorted(r["epoch"] for r in totals) == [0, 1, 2, 3]
 
 
+def test_daily_sales_finalises_each_day_once_across_restarts(spark, scratch):
+    """Arrivals in recorded order, one file per batch, with a restart: every day old enough is final once."""
+    invoices = sorted(tables()["invoices"], key=lambda r: (r[6], r[0]))
+    path = write(spark, f"{scratch}/ref")
+    landing = f"{scratch}/landing"
+    out = f"{scratch}/out"
+    cuts = [0, 5, 10, 15, len(invoices)]
+    for i in range(2):
+        write_part(spark, f"{landing}/invoices/part-{i}.parquet", "invoices", invoices[cuts[i]:cuts[i + 1]])
+    st.stream_daily_sales_with_lateness(spark, path, 7, out, landing, 1).collect()
+    for i in range(2, 4):
+        write_part(spark, f"{landing}/invoices/part-{i}.parquet", "invoices", invoices[cuts[i]:cuts[i + 1]])
+    result = {(r[0], r[1]): tuple(r[2:]) for r in st.stream_daily_sales_with_lateness(spark, path, 7, out, landing, 1).collect()}
+    assert result == {(r[0], r[1]): tuple(r[2:]) for r in q.stream_daily_sales_with_lateness(spark, path).collect()}
+    finals = [tuple(r) for r in spark.read.parquet(f"{out}/final_days").collect()]
+    keys = [(r[0], r[1]) for r in finals]
+    assert len(keys) == len(set(keys))
+    last_final_day = (max(r[6] for r in invoices) - dt.timedelta(days=8)).date()
+    assert set(keys) == {k for k in result if k[1] < last_final_day}
+    # Arrivals come in recorded order, so no accepted row reaches a day after it is final.
+    assert all(result[(r[0], r[1])][:2] == (r[2], r[3]) for r in finals)
+    late = spark.read.parquet(f"{out}/late_invoices").count()
+    assert late == sum(v[2] for v in result.values())
+
+
 def write_part(spark, target, name, rows):
     from levyaudit.sources.schemas import SCHEMAS
 
