@@ -224,12 +224,22 @@ _NEXUS_ALERT_SCHEMA = T.StructType([
 ])
 
 
-def _first_recorded(batch: DataFrame, seen: DataFrame) -> DataFrame:
-    """First-recorded row of each transaction in the batch that no earlier batch delivered."""
-    first = batch.dropDuplicates().groupBy("transaction_id").agg(
-        F.min_by(F.struct(*[c for c in batch.columns if c != "transaction_id"]), F.col("recorded_at")).alias("_v")
-    ).select("transaction_id", "_v.*")
-    return first.join(seen.select("transaction_id"), "transaction_id", "left_anti")
+def _first_arrivals(invoices: DataFrame) -> DataFrame:
+    """Streaming: the first-recorded row of each transaction, in the micro-batch that first delivers it.
+
+    A streaming aggregation keyed by transaction keeps its earliest row and
+    the times of the first and latest micro-batch that delivered it
+    (``current_timestamp()`` is the micro-batch's own time in a stream). Run
+    in update mode, a batch sees every transaction it touched; those whose
+    first batch is this one are new, so no stored history is scanned.
+    """
+    cols = [c for c in invoices.columns if c != "transaction_id"]
+    latest = invoices.withColumn("_batch", F.current_timestamp()).groupBy("transaction_id").agg(
+        F.min_by(F.struct(*cols), F.col("recorded_at")).alias("_v"),
+        F.min("_batch").alias("_first_batch"),
+        F.max("_batch").alias("_this_batch"),
+    )
+    return latest.where(F.col("_first_batch") == F.col("_this_batch")).select("transaction_id", "_v.*")
 
 
 def stream_nexus_monitor(
@@ -257,13 +267,12 @@ def stream_nexus_monitor(
         if epoch <= ep.committed_epoch(spark, root):
             return
         last = ep.committed_epoch(spark, root)
-        seen = ep.read_table(spark, root, "received", _SEEN_SCHEMA, epoch - 1)
         alerted = ep.read_table(spark, root, "alerts", _NEXUS_ALERT_SCHEMA, epoch - 1).select("state_code")
         opening = ep.read_table(spark, root, "totals", _STATE_TOTAL_SCHEMA, last).where(F.col("epoch") == last).select(
             "state_code", F.col("received_sales").alias("_open")
         )
         arrivals = (
-            _first_recorded(batch, seen).join(states, "jurisdiction_id")
+            batch.join(states, "jurisdiction_id")
             .join(amounts, "transaction_id", "left")
             .select("transaction_id", "state_code", "recorded_at",
                     F.coalesce(F.col("invoice_amount"), F.lit(0)).cast("decimal(18,2)").alias("amount"))
@@ -295,7 +304,8 @@ def stream_nexus_monitor(
         ep.write_epoch(first, root, "alerts", epoch)
         ep.commit(spark, root, epoch)
 
-    ep.run_available(stream_table(spark, path, "invoices", landing, files_per_batch), process, f"{root}/_checkpoint")
+    arrivals = _first_arrivals(stream_table(spark, path, "invoices", landing, files_per_batch))
+    ep.run_available(arrivals, process, f"{root}/_checkpoint", output_mode="update")
     done = ep.committed_epoch(spark, root)
     return ep.read_table(spark, root, "alerts", _NEXUS_ALERT_SCHEMA, done).drop("epoch").orderBy("alerted_at", "state_code")
 
@@ -351,9 +361,8 @@ def stream_daily_sales_with_lateness(
     def process(batch: DataFrame, epoch: int) -> None:
         if epoch <= ep.committed_epoch(spark, root):
             return
-        seen = ep.read_table(spark, root, "received", _ACCEPTED_SCHEMA, epoch - 1)
         rows = (
-            _first_recorded(batch, seen).join(states, "jurisdiction_id").join(amounts, "transaction_id", "left")
+            batch.join(states, "jurisdiction_id").join(amounts, "transaction_id", "left")
             .select("transaction_id", "state_code", "txn_date",
                     F.coalesce(F.col("invoice_amount"), F.lit(0)).cast("decimal(18,2)").alias("amount"),
                     too_late(F.col("recorded_at"), F.col("txn_date")).alias("late"),
@@ -388,7 +397,8 @@ def stream_daily_sales_with_lateness(
             ep.write_epoch(closing, root, "final_days", epoch)
         ep.commit(spark, root, epoch)
 
-    ep.run_available(stream_table(spark, path, "invoices", landing, files_per_batch), process, f"{root}/_checkpoint")
+    arrivals = _first_arrivals(stream_table(spark, path, "invoices", landing, files_per_batch))
+    ep.run_available(arrivals, process, f"{root}/_checkpoint", output_mode="update")
     done = ep.committed_epoch(spark, root)
     received = ep.read_table(spark, root, "received", _ACCEPTED_SCHEMA, done).drop("epoch")
     return _daily(received).select("state_code", "txn_date", "invoices", "gross_sales", "late_invoices").orderBy(
