@@ -5,8 +5,10 @@ in the dataset folder, or every Parquet file landing in ``landing/<table>``.
 Each job processes micro-batches with ``foreachBatch`` into epoch-committed
 tables (``levyaudit.streaming.epochs``) under ``output``, with the stream's
 own checkpoint in ``output/_checkpoint``; restarting with the same ``output``
-resumes where the last committed batch ended. Each job returns its final
-table once all available input is consumed.
+resumes where the last committed batch ended. Per-key memory (seen line
+ids, latest or first version of each invoice) lives in the stream's keyed
+state store, so a micro-batch touches only its own keys. Each job returns
+its final table once all available input is consumed.
 """
 
 from __future__ import annotations
