@@ -7,7 +7,9 @@ tables (``levyaudit.streaming.epochs``) under ``output``, with the stream's
 own checkpoint in ``output/_checkpoint``; restarting with the same ``output``
 resumes where the last committed batch ended. Per-key memory (seen line
 ids, latest or first version of each invoice) lives in the stream's keyed
-state store, so a micro-batch touches only its own keys. Each job returns
+state store, so a micro-batch looks up only its own keys; the findings job
+also reads the stored versions and lines of the invoices a batch touches.
+Each job returns
 its final table once all available input is consumed.
 """
 
