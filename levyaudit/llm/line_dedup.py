@@ -22,7 +22,7 @@ BANDS, ROWS = 8, 4
 
 def line_shingles(line: Column) -> Column:
     """Sorted distinct hashes of the characters from each word start on."""
-    words = F.split(F.trim(line), r"[\x20\x09-\x0D]+")
+    words = F.split(line, " ")
     following = F.concat(F.slice(words, 2, F.size(words)), F.array(F.lit("")))
     hashes = F.zip_with(words, following, lambda a, b: F.hash(F.substring(a, 1, WORD_CHARS), F.substring(b, 1, NEXT_CHARS)))
     return F.sort_array(F.array_distinct(hashes))
@@ -54,15 +54,14 @@ def line_groups(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id",
 
     Intermediate tables are checkpointed in the session's checkpoint folder.
     """
-    lines = numbered_lines(docs, id_col, text_col)
-    distinct = lines.groupBy("line_key").agg(
-        F.min(F.struct("doc_id", "line_no")).alias("first"), F.first("line").alias("line")
-    ).select("line_key", "first", line_shingles(F.col("line")).alias("shingles"))
-    distinct = distinct.withColumn("bands", _bands(F.col("shingles"))).checkpoint()
-    bands = distinct.select("line_key", F.explode("bands").alias("band"))
-    shared = bands.groupBy("band").agg(F.min("line_key").alias("src"), F.max("line_key").alias("_other")).where("src != _other")
-    pairs = bands.join(shared, "band").where("line_key != src").select("src", F.col("line_key").alias("dst")).distinct()
-    sets = distinct.select("line_key", "shingles")
+    lines = numbered_lines(docs, id_col, text_col).withColumn("shingles", line_shingles(F.col("line")))
+    # equal lines have one key, and are one node from here on
+    lines = lines.select("doc_id", "line_no", "line_key", "shingles", _bands(F.col("shingles")).alias("bands")).checkpoint()
+    bands = lines.select("line_key", F.explode("bands").alias("band"))
+    leaders = bands.groupBy("band").agg(F.min("line_key").alias("src"))
+    pairs = bands.join(leaders, "band").where("line_key != src").select("src", F.col("line_key").alias("dst")).distinct().checkpoint()
+    compared = pairs.select(F.explode(F.array("src", "dst")).alias("line_key")).distinct()
+    sets = lines.join(compared, "line_key", "left_semi").select("line_key", "shingles").dropDuplicates(["line_key"])
     both = pairs.join(sets.withColumnsRenamed({"line_key": "src", "shingles": "a"}), "src").join(
         sets.withColumnsRenamed({"line_key": "dst", "shingles": "b"}), "dst"
     )
@@ -70,11 +69,10 @@ def line_groups(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id",
     links = both.where(common >= threshold * (F.size("a") + F.size("b") - common)).select("src", "dst").checkpoint()
     nodes = links.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
     groups = connected_components(nodes, links).withColumnRenamed("node", "line_key")
-    members = distinct.select("line_key", "first").join(groups, "line_key", "left").withColumn(
-        "component", F.coalesce("component", "line_key")
-    )
-    firsts = members.groupBy("component").agg(F.min("first").alias("group_first"))
-    verdicts = members.join(firsts, "component").select("line_key", "group_first")
+    firsts = lines.groupBy("line_key").agg(F.min(F.struct("doc_id", "line_no")).alias("first"))
+    members = firsts.join(groups, "line_key", "left").withColumn("component", F.coalesce("component", "line_key"))
+    group_firsts = members.groupBy("component").agg(F.min("first").alias("group_first"))
+    verdicts = members.join(group_firsts, "component").select("line_key", "group_first")
     return lines.select("doc_id", "line_no", "line_key").join(verdicts, "line_key").select(
         "doc_id", "line_no", F.col("group_first.doc_id").alias("first_doc_id"), F.col("group_first.line_no").alias("first_line_no"),
     ).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("first_doc_id")) & (F.col("line_no") == F.col("first_line_no")))
