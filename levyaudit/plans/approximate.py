@@ -22,7 +22,7 @@ def approx_distinct_customers_by_state(t: AuditTables, rsd: float = 0.01) -> Dat
         "period", F.date_format("txn_date", "yyyy-MM")
     )
     return rows.groupBy("state_code", "period").agg(
-        F.countDistinct("transaction_id").alias("invoices"),
+        F.count(F.lit(1)).alias("invoices"),
         F.approx_count_distinct("customer_id", rsd).alias("customers"),
     ).orderBy("state_code", "period")
 

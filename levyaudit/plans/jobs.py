@@ -12,6 +12,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 from levyaudit.plans import detail as d
@@ -23,7 +24,10 @@ from levyaudit.plans import reporting as rp
 from levyaudit.plans import validation as va
 from levyaudit.sources.schemas import SCHEMAS
 from levyaudit.sources.sinks import export_csv, fresh_output, save_table
-from levyaudit.sources.tables import AuditTables, conform, latest_versions, read_conformed, read_table, read_tables, table_path
+from levyaudit.sources.tables import (
+    AuditTables, conform, conform_table, latest_versions, load_conformed, read_conformed, read_tables, table_path,
+)
+from levyaudit.streaming.epochs import run_available
 
 
 def _counted(spark: SparkSession, label: str, parts: list[tuple[str, DataFrame]], count_col: str) -> DataFrame:
@@ -54,15 +58,16 @@ def load_audit_dataset(spark: SparkSession, path: str, output: str | None = None
 
 
 def validate_audit_dataset(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
-    """Write the constraint violations of the conformed dataset and quarantine the failing lines.
+    """Write the conformed dataset, its constraint violations and the lines that fail.
 
     Violations go to ``<output>/violations.parquet`` and the invoice lines that
     break a rule to ``<output>/quarantine/invoice_lines.parquet``.
     """
-    from levyaudit.sources.tables import load_conformed
-
     output = output or fresh_output(spark, "validation")
-    t = load_conformed(spark, path)
+    conformed_path = f"{output}/conformed"
+    for name, df in load_conformed(spark, path, unique_keys=False).items():
+        save_table(df, table_path(conformed_path, name))
+    t = read_conformed(spark, conformed_path)
     found_path = f"{output}/violations.parquet"
     save_table(va.violations(t), found_path)
     found = spark.read.parquet(found_path)
@@ -121,14 +126,16 @@ def run_all_reports(spark: SparkSession, path: str, output: str | None = None) -
 
 
 def export_bi_datasets(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
-    """Write the four BI datasets as ordered CSV folders; returns ``(dataset, rows)`` as written."""
-    from levyaudit.sources.tables import load_conformed
+    """Write the four BI datasets as ordered CSV folders; returns ``(dataset, rows)``.
 
+    The line-level detail is written once, to ``<output>/detail.parquet``, and read by every dataset.
+    """
     output = output or fresh_output(spark, "bi")
     t = load_conformed(spark, path)
-    flagged = d.detail_with_support(t)
+    save_table(d.detail_with_support(t), f"{output}/detail.parquet")
+    flagged = spark.read.parquet(f"{output}/detail.parquet")
     datasets = {
-        "fact_transaction_detail": (rp.bi_fact_transaction_detail(d.detail_rows(t)), False),
+        "fact_transaction_detail": (rp.bi_fact_transaction_detail(flagged), False),
         "state_scorecard": (rp.compliance_scorecard(t, flagged), True),
         "nexus_tracking": (nx.bi_nexus_tracking(t), False),
         "exposure_summary": (rp.exposure_summary(t, flagged), True),
@@ -137,17 +144,10 @@ def export_bi_datasets(spark: SparkSession, path: str, output: str | None = None
     for name, (df, small) in datasets.items():
         folder = f"{output}/{name}"
         export_csv(df, folder, single_file=small)
-        parts.append((name, spark.read.option("header", True).csv(folder)))
+        parts.append((name, df))
     return _counted(spark, "dataset", parts, "rows").select("dataset", F.col("rows").cast("bigint")).orderBy("dataset")
 
 
-def _applied_batches(spark: SparkSession, target: str) -> DataFrame | None:
-    try:
-        return spark.read.json(f"{target}/_log")
-    except AnalysisException:
-        return None
-
-
 def merge_invoice_batch(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Merge a batch into the keyed invoice table: the greater ``recorded_at`` wins per transaction.
 
@@ -158,49 +158,39 @@ def merge_invoice_batch(current: DataFrame | None, batch: DataFrame) -> DataFram
 
 
 def upsert_invoice_versions(
-    spark: SparkSession,
-    path: str,
-    target: str | None = None,
-    batch_format: str = "yyyy-QQ",
-    block_size: int = 1 << 20,
+    spark: SparkSession, path: str, target: str | None = None, landing: str | None = None, block_size: int = 1 << 20,
+    files_per_batch: int = 1000,
 ) -> DataFrame:
-    """Merge raw invoice rows, batch by batch in ``recorded_at`` order, into a table keyed by transaction.
-
-    Batches are the periods of ``recorded_at`` named by ``batch_format``. The
-    target is partitioned into blocks of ``block_size`` consecutive
-    transaction ids; a batch reads and rewrites only the blocks it touches
-    (dynamic partition overwrite), which for ledgers numbering transactions as
-    they arrive is the newest block plus the blocks of corrected invoices.
-    The merged blocks are checkpointed before they replace the old ones, and
-    each batch is appended to a commit log after its write: a restarted run
-    skips committed batches and re-merges any half-written one, which is
-    idempotent, so no row is lost or doubled.
+    """Merge delivered invoice files into a table keyed by transaction; returns the whole table.
+
+    Files are those of the ``invoices`` table under ``path``, or all under
+    ``<landing>/invoices``. Each is merged once, whatever dates it holds: a file
+    stream remembers in ``<target>/_checkpoint`` which files it has read, so a
+    later run takes up only files delivered since. The target is partitioned
+    into blocks of ``block_size`` consecutive transaction ids; a batch reads and
+    rewrites only the blocks it touches (dynamic partition overwrite). The merged
+    blocks are checkpointed before they replace the old ones, and merging a batch
+    again after a stop changes nothing, so no row is lost or doubled.
     """
     target = target or fresh_output(spark, "invoices")
-    block = F.floor(F.col("transaction_id") / F.lit(block_size)).cast("long")
-    raw = read_table(spark, path, "invoices").withColumn(
-        "_batch", F.date_format(F.col("recorded_at"), batch_format)
-    )
-    log = _applied_batches(spark, target)
-    done = set() if log is None else {r["batch"] for r in log.select("batch").collect()}
-    # The batch names (a few per year of ledger) are the only values read on the driver.
-    batches = [r["_batch"] for r in raw.select("_batch").distinct().orderBy("_batch").collect()]
     table = f"{target}/table"
-    for name in batches:
-        if name in done:
-            continue
-        batch = raw.where(F.col("_batch") == name).drop("_batch").withColumn("id_block", block)
+    block = F.floor(F.col("transaction_id") / F.lit(block_size)).cast("long")
+    schema = SCHEMAS["invoices"]
+    source = f"{landing.rstrip('/')}/invoices" if landing else f"{path.rstrip('/')}/invoices.parque[t]"
+    present = set(spark.read.option("recursiveFileLookup", bool(landing)).parquet(source).columns)
+    declared = StructType([f for f in schema.fields if f.name in present])
+    reader = spark.readStream.schema(declared).option("maxFilesPerTrigger", files_per_batch)
+    files = reader.option("recursiveFileLookup", bool(landing)).parquet(source)
+
+    def merge(rows: DataFrame, _: int) -> None:
+        batch = conform_table(rows, "invoices").withColumn("id_block", block)
         try:
-            stored = spark.read.parquet(table)
-            touched = batch.select("id_block").distinct()
-            current = stored.join(touched, "id_block", "left_semi")
-        except AnalysisException:
+            current = spark.read.parquet(table).join(batch.select("id_block").distinct(), "id_block", "left_semi")
+        except AnalysisException:  # the first batch
             current = None
-        merged = merge_invoice_batch(current, batch).withColumn("id_block", block).checkpoint(eager=True)
+        merged = merge_invoice_batch(current, batch).checkpoint(eager=True)
         merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("id_block").parquet(table)
-        spark.range(1).select(F.lit(name).alias("batch")).write.mode("append").json(f"{target}/_log")
-    columns = [f.name for f in SCHEMAS["invoices"].fields]
-    try:
-        return spark.read.parquet(table).select(*columns).orderBy("transaction_id")
-    except AnalysisException:
-        return raw.select(*columns).limit(0)
+
+    run_available(files, merge, f"{target}/_checkpoint")
+    stored = StructType([*schema.fields, StructField("id_block", LongType())])
+    return spark.read.schema(stored).parquet(table).select(*schema.fieldNames()).orderBy("transaction_id")

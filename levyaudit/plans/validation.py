@@ -37,17 +37,24 @@ def _out(df: DataFrame, table: str, rule: Column) -> DataFrame:
     )
 
 
-def check_not_null(t: AuditTables) -> DataFrame:
-    """NULLs in columns the source declares NOT NULL; one scan per table."""
+def check_rows(t: AuditTables, not_null: bool = True, ranges: bool = True) -> DataFrame:
+    """Rules that look at one row, NULLs and value ranges, in one scan per table."""
     parts = []
     for name, df in t.items():
-        cols = [f.name for f in SCHEMAS[name].fields if f.name not in NULLABLE[name]]
-        flags = F.array(*[F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")) for c in cols])
-        hits = df.select("*", F.explode(F.filter(flags, lambda x: x.isNotNull())).alias("_rule"))
-        parts.append(_out(hits, name, F.col("_rule")))
+        cols = [f.name for f in SCHEMAS[name].fields if f.name not in NULLABLE[name]] if not_null else []
+        flags = [F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")) for c in cols]
+        flags += [F.when(bad, F.lit(f"range:{c}")) for c, bad in range_rules().get(name, ())] if ranges else []
+        if flags:
+            hits = df.select("*", F.explode(F.filter(F.array(*flags), lambda x: x.isNotNull())).alias("_rule"))
+            parts.append(_out(hits, name, F.col("_rule")))
     return _union(parts)
 
 
+def check_not_null(t: AuditTables) -> DataFrame:
+    """NULLs in columns the source declares NOT NULL."""
+    return check_rows(t, ranges=False)
+
+
 def check_unique(t: AuditTables) -> DataFrame:
     """Rows whose primary or unique key value occurs more than once (keys with a NULL part never collide)."""
     parts = []
@@ -72,12 +79,7 @@ def check_foreign_keys(t: AuditTables) -> DataFrame:
 
 def check_ranges(t: AuditTables) -> DataFrame:
     """Thresholds, prices, rates and collected tax below 0; quantity <= 0; month outside 1..12."""
-    tables = dict(t.items())
-    parts = []
-    for name, rules in range_rules().items():
-        for col, bad in rules:
-            parts.append(_out(tables[name].where(bad), name, F.lit(f"range:{col}")))
-    return _union(parts)
+    return check_rows(t, not_null=False)
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -89,7 +91,7 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 def violations(t: AuditTables) -> DataFrame:
     """All constraint violations of the dataset, ordered by table, rule and row key."""
-    rows = _union([check_not_null(t), check_unique(t), check_foreign_keys(t), check_ranges(t)])
+    rows = _union([check_rows(t), check_unique(t), check_foreign_keys(t)])
     return rows.orderBy("table_name", "rule", F.col("row_key").asc_nulls_first())
 
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -23,7 +24,7 @@ def fresh_output(spark: SparkSession, job: str) -> str:
 
 
 def save_table(df: DataFrame, path: str) -> None:
-    """Write ``df`` as Parquet at ``path``, replacing any earlier copy atomically per job commit."""
+    """Write ``df`` as Parquet at ``path``, replacing any earlier copy, which is deleted first."""
     df.write.mode("overwrite").parquet(path)
 
 
@@ -33,24 +34,24 @@ def save_tables(frames: dict[str, DataFrame], path: str) -> None:
         save_table(df, f"{path.rstrip('/')}/{name}.parquet")
 
 
+def _csv_field(text: Column) -> Column:
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.rlike('[",\\r\\n]'), quoted).otherwise(text)
+
+
 def export_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write ``df`` as UTF-8 CSV with a header and CRLF line ends, in the frame's row order.
 
     Fields are quoted only when needed (quotes doubled), NULL is an empty field,
-    white space is kept, dates are ``YYYY-MM-DD``. Ordered frames come out as
-    part files in order; ``single_file`` coalesces small datasets to one file.
+    white space and line breaks inside fields are kept, dates are
+    ``YYYY-MM-DD``. Ordered frames come out as part files in order, each with
+    the header; ``single_file`` coalesces small datasets to one file. Without
+    rows no file has content.
     """
     out = df.coalesce(1) if single_file else df
-    (
-        out.write.mode("overwrite")
-        .option("header", True)
-        .option("lineSep", "\r\n")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("nullValue", "")
-        .option("encoding", "UTF-8")
-        .option("dateFormat", "yyyy-MM-dd")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
+    line = F.concat_ws(",", *(_csv_field(F.coalesce(F.col(f"`{c}`").cast("string"), F.lit(""))) for c in df.columns))
+    header = F.concat_ws(",", *(_csv_field(F.lit(c)) for c in df.columns))
+    # the low 33 bits number the rows of a partition, and so of a part file
+    first = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) == 0
+    text = out.select(F.when(first, F.concat(header, F.lit("\r\n"), line)).otherwise(line).alias("value"))
+    text.write.mode("overwrite").option("lineSep", "\r\n").text(path)

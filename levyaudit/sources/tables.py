@@ -10,8 +10,8 @@ orphans, NULLs and out-of-range values.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, fields, replace
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,24 +20,30 @@ from pyspark.sql import types as T
 from levyaudit.sources.schemas import DEFAULTS, SCHEMAS, TABLE_NAMES
 
 
-@dataclass(frozen=True)
 class AuditTables:
-    """The eight input DataFrames of one audit."""
+    """The eight input DataFrames of one audit, as attributes.
 
-    jurisdictions: DataFrame
-    tax_rates: DataFrame
-    products: DataFrame
-    customers: DataFrame
-    exemption_certificates: DataFrame
-    invoices: DataFrame
-    invoice_lines: DataFrame
-    tax_returns: DataFrame
+    Each is given as a DataFrame or as a function that opens it, which is
+    called when the table is first used.
+    """
+
+    def __init__(self, **tables: DataFrame | Callable[[], DataFrame]):
+        if set(tables) != set(TABLE_NAMES):
+            raise ValueError(f"an audit has the tables {', '.join(TABLE_NAMES)}")
+        self._tables = tables
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_") or name not in self._tables:
+            raise AttributeError(name)
+        if not isinstance(self._tables[name], DataFrame):
+            self._tables[name] = self._tables[name]()
+        return self._tables[name]
 
     def items(self) -> list[tuple[str, DataFrame]]:
-        return [(f.name, getattr(self, f.name)) for f in fields(self)]
+        return [(name, getattr(self, name)) for name in TABLE_NAMES]
 
     def with_table(self, name: str, df: DataFrame) -> "AuditTables":
-        return replace(self, **{name: df})
+        return AuditTables(**{**self._tables, name: df})
 
 
 def table_path(path: str, name: str, fmt: str = "parquet") -> str:
@@ -113,29 +119,20 @@ def read_table(
 
 
 def read_tables(spark: SparkSession, path: str, fmt: str = "parquet") -> AuditTables:
-    """Read all eight tables as delivered (typed, defaults filled, not deduplicated).
-
-    The column lists of the tables with defaults are fetched concurrently;
-    each is a metadata read of one footer or header.
-    """
-    checked = [n for n in TABLE_NAMES if _needs_presence_check(n)] if fmt != "table" else []
-    with ThreadPoolExecutor(max_workers=max(1, len(checked))) as pool:
-        columns = dict(zip(checked, pool.map(lambda n: file_columns(spark, path, n, fmt), checked)))
-    return AuditTables(**{name: read_table(spark, path, name, fmt, columns.get(name)) for name in TABLE_NAMES})
+    """All eight tables as delivered (typed, defaults filled, not deduplicated), each opened when used."""
+    return AuditTables(**{name: partial(read_table, spark, path, name, fmt) for name in TABLE_NAMES})
 
 
 def latest_versions(invoices: DataFrame) -> DataFrame:
     """Keep, per ``transaction_id``, the row with the greatest ``recorded_at``.
 
     Rows sharing ``transaction_id`` and ``recorded_at`` are copies, so the pick
-    is unique. ``max_by`` aggregates partially before the shuffle, so an
+    is the same for every column, and columns that a report does not use are
+    never read. ``max_by`` aggregates partially before the shuffle, so an
     invoice delivered many times never concentrates in one task.
     """
-    cols = [c for c in invoices.columns if c != "transaction_id"]
-    latest = invoices.groupBy("transaction_id").agg(
-        F.max_by(F.struct(*cols), F.col("recorded_at")).alias("_v")
-    )
-    return latest.select("transaction_id", *[F.col(f"_v.{c}").alias(c) for c in cols])
+    latest = [F.max_by(c, "recorded_at").alias(c) for c in invoices.columns if c not in ("transaction_id", "recorded_at")]
+    return invoices.groupBy("transaction_id").agg(*latest, F.max("recorded_at").alias("recorded_at")).select(*invoices.columns)
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
@@ -158,15 +155,16 @@ def conform(raw: AuditTables, unique_keys: bool = False) -> AuditTables:
     and skipping the whole-row distinct lets each report read only the columns
     it uses.
     """
-    out = {}
-    for name, df in raw.items():
+
+    def conformed(name: str) -> DataFrame:
+        df = getattr(raw, name)
         if name == "invoices":
-            out[name] = latest_versions(df)
-        elif name == "invoice_lines":
-            out[name] = distinct_lines(df)
-        else:
-            out[name] = df if unique_keys else df.dropDuplicates()
-    return AuditTables(**out)
+            return latest_versions(df)
+        if name == "invoice_lines":
+            return distinct_lines(df)
+        return df if unique_keys else df.dropDuplicates()
+
+    return AuditTables(**{name: partial(conformed, name) for name in TABLE_NAMES})
 
 
 def load_conformed(spark: SparkSession, path: str, fmt: str = "parquet", unique_keys: bool = True) -> AuditTables:
@@ -181,5 +179,5 @@ def load_conformed(spark: SparkSession, path: str, fmt: str = "parquet", unique_
 def read_conformed(spark: SparkSession, path: str) -> AuditTables:
     """Read a dataset already conformed and written by ``save_tables``."""
     return AuditTables(
-        **{name: conform_table(spark.read.parquet(table_path(path, name)), name) for name in TABLE_NAMES}
+        **{name: lambda name=name: conform_table(spark.read.parquet(table_path(path, name)), name) for name in TABLE_NAMES}
     )

@@ -386,10 +386,11 @@ def stream_daily_sales_with_lateness(
         ep.write_epoch(spark.createDataFrame([(now,)], _CLOCK_SCHEMA), root, "clock", epoch)
         finals = ep.read_table(spark, root, "final_days", _DAY_SCHEMA, epoch - 1).select("state_code", "txn_date")
         if now is not None:
-            last_final_day = (now - dt.timedelta(days=lateness_days + 1)).date()
+            # a day's deadline is midnight UTC at its end plus the lateness; collected timestamps are in local time
+            last_final_day = (now.astimezone(dt.timezone.utc) - dt.timedelta(days=lateness_days + 1)).date()
             partials = ep.read_table(spark, root, "day_partials", _DAY_SCHEMA, epoch)
             closing = (
-                partials.where(F.col("txn_date") < F.lit(last_final_day))
+                partials.where(F.col("txn_date") <= F.lit(last_final_day))
                 .groupBy("state_code", "txn_date")
                 .agg(
                     F.sum("invoices").alias("invoices"),

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import csv
 import glob
 from decimal import Decimal as D
 
 from levyaudit import queries as q
 from levyaudit.plans import jobs
 from levyaudit.sources.schemas import SCHEMAS
-from levyaudit.sources.tables import latest_versions, read_table
+from levyaudit.sources.sinks import export_csv
+from levyaudit.sources.tables import latest_versions
 from levyaudit.streaming import jobs as st
 from tests.example_data import tables, write
 
@@ -17,62 +19,66 @@ from tests.example_data import tables, write
 def _faulty():
     """The example with one planted fault per constraint kind, a repeated line and an invoice correction."""
     data = tables()
-    data["customers"][0] = (1, None, "RETAIL", "CA")  # NULL name
-    data["products"].append((7, "P-1", "Reused sku", "TPP", D(10)))  # duplicate SKU
+    data["customers"][0] = (1, None, "RETAIL", "GA")  # NULL name
+    data["products"].append((6, "LMP", "Reused sku", "TPP", D(10)))  # duplicate SKU
     data["invoice_lines"].append((99, 4242, 1, 1, D(5), D(0)))  # orphan line
-    data["invoice_lines"].append((98, 1001, 1, 0, D(5), D(0)))  # quantity 0
-    data["tax_returns"].append((99, 1, 2025, 13, D(0), None))  # month 13
+    data["invoice_lines"].append((98, 1, 1, 0, D(5), D(0)))  # quantity 0
+    data["tax_returns"].append((99, 30, 2024, 13, D(0), None))  # month 13
     data["invoice_lines"].append(data["invoice_lines"][0])  # delivered twice
     first = data["invoices"][1]
-    later = first[:5] + (1,) + (first[6] + dt.timedelta(days=3),)
-    data["invoices"].append(later)  # corrected version: now flagged exempt
+    data["invoices"].append(first[:5] + (1, first[6] + dt.timedelta(days=3)))  # corrected: now flagged exempt
     return data
 
 
 def test_load_and_validate(spark, scratch):
     path = write(spark, f"{scratch}/in", _faulty())
     loaded = {r[0]: (r[1], r[2]) for r in jobs.load_audit_dataset(spark, path, f"{scratch}/conformed").collect()}
-    assert loaded["invoice_lines"] == (23, 22)
-    assert loaded["invoices"] == (21, 20)
-    assert loaded["customers"] == (7, 7)
-    found = {(r[0], r[1], r[2]) for r in jobs.validate_audit_dataset(spark, path, f"{scratch}/checks").collect()}
-    assert ("customers", "not_null:customer_name", "1") in found
-    assert ("products", "unique:sku", "1") in found and ("products", "unique:sku", "7") in found
-    assert ("invoice_lines", "fk:transaction_id", "99") in found
-    assert ("invoice_lines", "range:quantity", "98") in found
-    assert ("tax_returns", "range:period_month", "99") in found
-    assert len(found) == 6
-    quarantined = {r[0] for r in spark.read.parquet(f"{scratch}/checks/quarantine/invoice_lines.parquet").collect()}
-    assert quarantined == {98, 99}
-
-
-def test_export_writes_crlf_csv_with_header(spark, scratch):
+    assert (loaded["invoice_lines"], loaded["invoices"], loaded["customers"]) == ((12, 11), (9, 8), (3, 3))
+    found = sorted(tuple(r) for r in jobs.validate_audit_dataset(spark, path, f"{scratch}/checks").collect())
+    assert found == [
+        ("customers", "not_null:customer_name", "1"), ("invoice_lines", "fk:transaction_id", "99"), ("invoice_lines", "range:quantity", "98"),
+        ("products", "not_null:tax_category", "5"), ("products", "unique:sku", "1"), ("products", "unique:sku", "6"),
+        ("tax_returns", "range:period_month", "99"),
+    ]
+    assert {r[0] for r in spark.read.parquet(f"{scratch}/checks/quarantine/invoice_lines.parquet").collect()} == {98, 99}
+
+
+def test_export_counts_rows_and_ends_lines_with_crlf(spark, scratch):
     path = write(spark, f"{scratch}/in")
     counts = {r[0]: r[1] for r in jobs.export_bi_datasets(spark, path, f"{scratch}/bi").collect()}
-    assert counts == {"fact_transaction_detail": 20, "state_scorecard": 5, "nexus_tracking": 20, "exposure_summary": 3}
-    [summary] = glob.glob(f"{scratch}/bi/exposure_summary/part-*.csv")
-    raw = open(summary, "rb").read().decode("utf-8")
-    assert raw.split("\r\n")[0] == "exposure_type,amount"
-    assert "Tax on unsupported exempt sales,2688.00\r\n" in raw
-    fact = "".join(open(f, encoding="utf-8").read() for f in sorted(glob.glob(f"{scratch}/bi/fact_transaction_detail/part-*.csv")))
-    assert "0.082500" in fact and "E-" not in fact
+    assert counts == {"fact_transaction_detail": 10, "state_scorecard": 3, "nexus_tracking": 8, "exposure_summary": 3}
+    [summary] = glob.glob(f"{scratch}/bi/exposure_summary/part-*")
+    assert open(summary, "rb").read() == (
+        b"exposure_type,amount\r\nUnder-collected tax (taxable sales),7.60\r\nTax on unsupported exempt sales,85.00\r\n"
+        b"Tax collected but not yet remitted,5.00\r\n"
+    )
+
+
+def test_csv_fields_come_back_unchanged(spark, scratch):
+    rows = [("a,b", 1), ('say "x"', 2), ("line\nbreak", 3), ("cr\r\nlf", 4), ("", 5), (None, 6), ("  pad ", 7), ("#x", 8)]
+    export_csv(spark.createDataFrame(rows, "name string, n int"), f"{scratch}/csv", single_file=True)
+    [part] = glob.glob(f"{scratch}/csv/part-*")
+    with open(part, newline="", encoding="utf-8") as file:
+        assert list(csv.reader(file)) == [["name", "n"], *([name or "", str(n)] for name, n in rows)]
+    assert b'""\r\n' not in open(part, "rb").read() and b"\r\n,5\r\n" in open(part, "rb").read()
 
 
 def test_run_all_reports_counts(spark, scratch):
-    path = write(spark, f"{scratch}/in")
-    counts = {r[0]: r[1] for r in jobs.run_all_reports(spark, path, f"{scratch}/out").collect()}
+    counts = {r[0]: r[1] for r in jobs.run_all_reports(spark, write(spark, f"{scratch}/in"), f"{scratch}/out").collect()}
     assert len(counts) == 20
-    assert counts["state_sales_summary"] == 5 and counts["missing_rate_audit"] == 0
-    assert counts["remittance_reconciliation"] == 18 and counts["exposure_summary"] == 3
+    assert (counts["state_sales_summary"], counts["missing_rate_audit"], counts["remittance_reconciliation"]) == (3, 1, 8)
 
 
-def test_upsert_is_idempotent_and_keeps_latest(spark, scratch):
-    path = write(spark, f"{scratch}/in", _faulty())
-    target = f"{scratch}/target"
-    once = sorted(tuple(r) for r in jobs.upsert_invoice_versions(spark, path, target, "yyyy-MM").collect())
-    again = sorted(tuple(r) for r in jobs.upsert_invoice_versions(spark, path, target, "yyyy-MM").collect())
-    want = sorted(tuple(r) for r in latest_versions(read_table(spark, path, "invoices")).collect())
-    assert once == again == want
+def test_upsert_merges_every_delivered_file_once(spark, scratch):
+    """Two deliveries hold rows of the same months; the job runs after each, and once more without news."""
+    rows, landing, target = _faulty()["invoices"], f"{scratch}/landing", f"{scratch}/target"
+    stale = rows[0][:5] + (1, rows[0][6] - dt.timedelta(days=1))
+    for number, part in enumerate((rows[:3] + rows[:1], [*rows[3:], stale], None)):
+        if part:
+            write_part(spark, f"{landing}/invoices/{number}.parquet", "invoices", part)
+        merged = sorted(tuple(r) for r in jobs.upsert_invoice_versions(spark, "", target, landing, block_size=4).collect())
+        known = spark.createDataFrame(rows[:3] if number == 0 else rows, SCHEMAS["invoices"])
+        assert merged == sorted(tuple(r) for r in latest_versions(known).collect())
 
 
 def test_streams_equal_batch_and_survive_restart(spark, scratch):
@@ -85,13 +91,13 @@ def test_streams_equal_batch_and_survive_restart(spark, scratch):
     alerts = sorted(tuple(r) for r in st.stream_unsupported_exemption_alerts(spark, path, f"{scratch}/alerts").collect())
     assert alerts == sorted(tuple(r) for r in q.unsupported_exemptions(spark, path).collect())
     lines = st.stream_line_deduplication(spark, path, f"{scratch}/lines")
-    assert lines.count() == lines.select("line_id").distinct().count() == 22
+    assert lines.count() == lines.select("line_id").distinct().count() == 11
 
 
 def test_stream_nexus_monitor_alerts_once(spark, scratch):
     path = write(spark, f"{scratch}/in")
     alerts = [tuple(r) for r in st.stream_nexus_monitor(spark, path, f"{scratch}/nexus").collect()]
-    assert [(a[0], a[2], a[3]) for a in alerts] == [("FL", 1017, D("123600.00"))]
+    assert [(a[0], a[2], a[3]) for a in alerts] == [("GA", 7, D("1260.00")), ("CA", 8, D("870.00"))]
 
 
 def test_streams_resume_over_landing_files(spark, scratch):
@@ -101,9 +107,9 @@ def test_streams_resume_over_landing_files(spark, scratch):
     invoices = data["invoices"]
     lines = data["invoice_lines"]
     parts = [
-        (invoices[:8], lines[:10]),
-        (invoices[8:16], lines[10:18]),
-        (invoices[16:], lines[18:]),  # holds the corrected invoice version and the repeated line
+        (invoices[:3], lines[:4]),
+        (invoices[3:6], lines[4:8]),
+        (invoices[6:], lines[8:]),  # holds the corrected invoice version and the repeated line
     ]
     landing = f"{scratch}/landing"
     out = f"{scratch}/out"
@@ -127,11 +133,11 @@ def test_line_deduplication_remembers_lines_across_restarts(spark, scratch):
     path = write(spark, f"{scratch}/ref")
     landing = f"{scratch}/landing"
     out = f"{scratch}/out"
-    write_part(spark, f"{landing}/invoice_lines/part-0.parquet", "invoice_lines", lines[:12] + [lines[3]])
-    write_part(spark, f"{landing}/invoice_lines/part-1.parquet", "invoice_lines", lines[12:15])
+    write_part(spark, f"{landing}/invoice_lines/part-0.parquet", "invoice_lines", lines[:4] + [lines[3]])
+    write_part(spark, f"{landing}/invoice_lines/part-1.parquet", "invoice_lines", lines[4:6])
     first = st.stream_line_deduplication(spark, path, out, landing, files_per_batch=1)
-    assert sorted(r["line_id"] for r in first.collect()) == sorted(r[0] for r in lines[:15])
-    again = [lines[0], lines[14]] + lines[15:] + [lines[15]]
+    assert sorted(r["line_id"] for r in first.collect()) == sorted(r[0] for r in lines[:6])
+    again = [lines[0], lines[5]] + lines[6:] + [lines[6]]
     write_part(spark, f"{landing}/invoice_lines/part-2.parquet", "invoice_lines", again)
     resumed = st.stream_line_deduplication(spark, path, out, landing, files_per_batch=1).collect()
     assert sorted(tuple(r) for r in resumed) == sorted(tuple(r) for r in spark.createDataFrame(lines, SCHEMAS["invoice_lines"]).collect())
@@ -147,8 +153,8 @@ def test_exemption_alerts_follow_versions_across_restarts(spark, scratch):
     path = write(spark, f"{scratch}/ref", data)
     landing = f"{scratch}/landing"
     out = f"{scratch}/out"
-    write_part(spark, f"{landing}/invoices/part-0.parquet", "invoices", invoices[:10])
-    write_part(spark, f"{landing}/invoices/part-1.parquet", "invoices", invoices[10:])
+    write_part(spark, f"{landing}/invoices/part-0.parquet", "invoices", invoices[:4])
+    write_part(spark, f"{landing}/invoices/part-1.parquet", "invoices", invoices[4:])
     before = sorted(tuple(r) for r in st.stream_unsupported_exemption_alerts(spark, path, out, landing, 1).collect())
     assert before == sorted(tuple(r) for r in q.unsupported_exemptions(spark, write(spark, f"{scratch}/first")).collect())
     write_part(spark, f"{landing}/invoices/part-2.parquet", "invoices", [corrected, invoices[3]])
@@ -164,14 +170,14 @@ def test_nexus_monitor_carries_state_totals_across_restarts(spark, scratch):
     path = write(spark, f"{scratch}/ref")
     landing = f"{scratch}/landing"
     out = f"{scratch}/out"
-    # FL's crossing invoice is the eleventh to arrive: it lands after the restart.
-    for i, part in enumerate((invoices[:4], invoices[4:8])):
+    # Georgia's crossing invoice is the second to arrive: it lands after the restart.
+    for i, part in enumerate((invoices[:1], invoices[2:4])):
         write_part(spark, f"{landing}/invoices/part-{i}.parquet", "invoices", part)
     assert st.stream_nexus_monitor(spark, path, out, landing, 1).count() == 0
-    write_part(spark, f"{landing}/invoices/part-2.parquet", "invoices", invoices[8:10])
-    write_part(spark, f"{landing}/invoices/part-3.parquet", "invoices", invoices[10:] + invoices[:2])
+    write_part(spark, f"{landing}/invoices/part-2.parquet", "invoices", invoices[4:5])
+    write_part(spark, f"{landing}/invoices/part-3.parquet", "invoices", invoices[1:2] + invoices[5:] + invoices[:1])
     alerts = [tuple(r) for r in st.stream_nexus_monitor(spark, path, out, landing, 1).collect()]
-    assert [(a[0], a[2], a[3]) for a in alerts] == [("FL", 1017, D("123600.00"))]
+    assert [(a[0], a[2], a[3]) for a in alerts] == [("GA", 7, D("1260.00")), ("CA", 8, D("870.00"))]
     totals = spark.read.parquet(f"{out}/totals").groupBy("epoch").count().collect()
     assert sorted(r["epoch"] for r in totals) == [0, 1, 2, 3]
 
@@ -182,7 +188,7 @@ def test_daily_sales_finalises_each_day_once_across_restarts(spark, scratch):
     path = write(spark, f"{scratch}/ref")
     landing = f"{scratch}/landing"
     out = f"{scratch}/out"
-    cuts = [0, 5, 10, 15, len(invoices)]
+    cuts = [0, 2, 4, 6, len(invoices)]
     for i in range(2):
         write_part(spark, f"{landing}/invoices/part-{i}.parquet", "invoices", invoices[cuts[i]:cuts[i + 1]])
     st.stream_daily_sales_with_lateness(spark, path, 7, out, landing, 1).collect()
@@ -194,7 +200,7 @@ def test_daily_sales_finalises_each_day_once_across_restarts(spark, scratch):
     keys = [(r[0], r[1]) for r in finals]
     assert len(keys) == len(set(keys))
     last_final_day = (max(r[6] for r in invoices) - dt.timedelta(days=8)).date()
-    assert set(keys) == {k for k in result if k[1] < last_final_day}
+    assert set(keys) == {k for k in result if k[1] <= last_final_day}
     # Arrivals come in recorded order, so no accepted row reaches a day after it is final.
     assert all(result[(r[0], r[1])][:2] == (r[2], r[3]) for r in finals)
     late = spark.read.parquet(f"{out}/late_invoices").count()
