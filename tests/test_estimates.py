@@ -145,10 +145,9 @@ def test_namesakes_and_related_groups_match_brute_force(spark, sf):
     assert got == {c: (r, sizes[r]) for c, r in roots.items()}
 
 
-def test_anomaly_scores_rank_every_eligible_line(spark, sf):
+def test_anomaly_scores_rank_every_line(spark, sf):
     rows = q.collection_anomaly_scores(spark, sf).select("line_id", "anomaly_score").collect()
     scores = [r["anomaly_score"] for r in rows]
     assert scores == sorted(scores, reverse=True)
     assert all(s >= 0 and not math.isnan(s) for s in scores)
-    detail = q.transaction_detail(spark, sf).where((F.col("line_amount") > 0) & F.col("tax_collected").isNotNull())
-    assert len(rows) == detail.count()
+    assert len(rows) == q.transaction_detail(spark, sf).count()
