@@ -6,13 +6,11 @@ merge across partitions, so a heavy group never concentrates in one task.
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from levyaudit.functions.money import amount, money
-from levyaudit.functions.tax import floored_shortfall, taxable_not_exempt
+from levyaudit.functions.money import EXACT_TAX, amount, money
+from levyaudit.functions.tax import floored_shortfall, statutory_tax, taxable_not_exempt
 from levyaudit.sources.tables import AuditTables
 
 
@@ -46,24 +44,44 @@ def line_amount_quantiles_by_category(t: AuditTables, accuracy: int = 10000) ->
 
 
 def sampled_shortfall_projection(detail: DataFrame, fraction: float = 0.05, seed: int = 42) -> DataFrame:
-    """Per state: under-collection projected from a Bernoulli sample of taxable non-exempt lines.
-
-    A row is drawn when a hash of its key and the seed falls below
-    ``fraction``, so the same seed draws the same rows however the data is
-    partitioned. The estimate is the sampled shortfall divided by ``fraction``.
+    """Per state: under-collection projected from a random sample of taxable non-exempt lines.
+
+    Lines with more tax at stake are drawn more often, as in monetary unit
+    sampling: a line's chance is in proportion to its statutory tax, rounded up
+    to a power of two, and 1 at most. It is set per state so that ``fraction``
+    of the lines are drawn on average. Each drawn shortfall counts divided by
+    its line's chance, which keeps the estimate unbiased. The draw follows from
+    a hash of the row's key and the seed, so the same seed draws the same rows
+    however the data is partitioned.
     """
-    frac = Decimal(str(fraction))
-    population = detail.where(taxable_not_exempt()).withColumn("_short", floored_shortfall())
-    draw = F.pmod(F.xxhash64(F.col("line_id"), F.col("rate_id"), F.lit(seed)), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    population = population.withColumn("_in", draw < F.lit(float(fraction)))
-    agg = population.groupBy("state_code").agg(
-        F.count(F.lit(1)).alias("population_lines"),
-        F.count(F.when(F.col("_in"), 1)).alias("sampled_lines"),
+    stake = F.greatest(F.abs(statutory_tax()).cast("double"), F.lit(0.01))
+    population = detail.where(taxable_not_exempt()).select(
+        "state_code", "line_id", "rate_id", floored_shortfall().alias("_short"), F.ceil(F.log2(stake)).cast("int").alias("_size")
+    )
+    # one row per state and power of two: a few dozen for each state
+    sizes = population.groupBy("state_code", "_size").agg(F.count(F.lit(1)).alias("_n")).withColumn("_weight", F.pow(F.lit(2.0), "_size"))
+    state = Window.partitionBy("state_code")
+    largest = state.orderBy(F.desc("_size")).rowsBetween(Window.unboundedPreceding, 0)
+    drawn = F.lit(float(fraction)) * F.sum("_n").over(state)
+    rest = F.sum(F.col("_n") * F.col("_weight")).over(state) - F.sum(F.col("_n") * F.col("_weight")).over(largest)
+    # a size is drawn whole if that, with all above it, leaves smaller ones no more than their share
+    sizes = sizes.withColumn("_whole", F.sum("_n").over(largest) + rest / F.col("_weight") <= drawn)
+    left = drawn - F.sum(F.when(F.col("_whole"), F.col("_n")).otherwise(0)).over(state)
+    share = F.sum(F.when(F.col("_whole"), 0.0).otherwise(F.col("_n") * F.col("_weight"))).over(state)
+    chances = sizes.select(
+        F.col("state_code").alias("_state"), F.col("_size").alias("_of"),
+        F.when(F.col("_whole"), 1.0).otherwise(F.least(F.lit(1.0), left * F.col("_weight") / share)).alias("_chance"),
+    )
+    draw = F.pmod(F.xxhash64("line_id", "rate_id", F.lit(seed)), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    rows = population.join(chances, F.col("state_code").eqNullSafe(F.col("_state")) & (F.col("_size") == F.col("_of")))
+    rows = rows.withColumn("_in", draw < F.col("_chance"))
+    by_size = rows.groupBy("state_code", "_size", "_chance").agg(
+        F.count(F.lit(1)).alias("_n"), F.count(F.when(F.col("_in"), 1)).alias("_drawn"),
         F.coalesce(F.sum(F.when(F.col("_in"), F.col("_short"))), F.lit(0)).alias("_sampled"),
     )
-    return agg.select(
-        "state_code", "population_lines", "sampled_lines",
-        money(F.col("_sampled") / F.lit(frac)).alias("estimated_shortfall"),
+    return by_size.groupBy("state_code").agg(
+        F.sum("_n").alias("population_lines"), F.sum("_drawn").alias("sampled_lines"),
+        money(F.sum((F.col("_sampled") / F.col("_chance")).cast(EXACT_TAX))).alias("estimated_shortfall"),
     ).orderBy("state_code")
 
 

@@ -48,8 +48,8 @@ def attach_rate(lines: DataFrame, tax_rates: DataFrame) -> DataFrame:
     return joined.drop("effective_from", "effective_to")
 
 
-def detail_rows(t: AuditTables, invoices: DataFrame | None = None, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Transaction detail with ``rate_id`` kept, the key of a detail row with ``line_id``.
+def sale_lines(t: AuditTables, invoices: DataFrame | None = None, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Invoice lines with their invoice, customer, jurisdiction and product, once each and without rates.
 
     ``invoices`` replaces the conformed invoices, for callers that first add
     invoice-level columns (named in ``extra``) which are then carried onto
@@ -71,12 +71,16 @@ def detail_rows(t: AuditTables, invoices: DataFrame | None = None, extra: tuple[
     # narrower than the lines; the lines then meet the headers on
     # transaction_id, the key they are already partitioned by.
     headers = head.join(customers, "customer_id").join(jurisdictions, "jurisdiction_id")
-    joined = (
+    return (
         lines.join(headers, "transaction_id")
         .join(products, "product_id")
         .withColumn("line_amount", amount(F.col("quantity"), F.col("unit_price")))
     )
-    with_rate = attach_rate(joined, t.tax_rates)
+
+
+def detail_rows(t: AuditTables, invoices: DataFrame | None = None, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Transaction detail with ``rate_id`` kept, the key of a detail row with ``line_id``; see :func:`sale_lines`."""
+    with_rate = attach_rate(sale_lines(t, invoices, extra), t.tax_rates)
     return with_rate.select(*DETAIL_COLUMNS, "rate_id", *extra)
 
 

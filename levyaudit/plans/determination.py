@@ -13,8 +13,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from levyaudit.functions.money import money, percent, ratio
+from levyaudit.functions.money import money, percent, ratio, zero_money
 from levyaudit.functions.tax import due_tax, floored_shortfall, statutory_tax, taxable_not_exempt
+from levyaudit.operators.intervals import in_window
+from levyaudit.plans.detail import sale_lines, supporting_certificate_join
 from levyaudit.sources.tables import AuditTables
 
 UNDER = "UNDER-COLLECTED (liability)"
@@ -255,3 +257,52 @@ def top_products_by_shortfall(detail: DataFrame, k: int = 10) -> DataFrame:
         "state_code", F.col("rank").cast("int").alias("rank"), "product_id", "sku", "lines",
         money(F.col("_total")).alias("shortfall"),
     ).orderBy("state_code", "rank")
+
+
+def rate_change_exposure(detail: DataFrame, tax_rates: DataFrame) -> DataFrame:
+    """Per state, category and month: tax charged at superseded rates against the tax due.
+
+    Adds up :func:`stale_rate_charges`. The shortfall is signed: lines charged too
+    much offset lines charged too little, and a month that nets to 0 stays.
+    """
+    rows = stale_rate_charges(detail, tax_rates)
+    return rows.groupBy("state_code", "tax_category", F.date_format("txn_date", "yyyy-MM").alias("period")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        money(F.sum("line_amount")).alias("sales"),
+        money(F.sum("tax_collected")).alias("tax_charged"),
+        money(F.sum("expected_tax")).alias("tax_due"),
+        money(F.sum("shortfall")).alias("shortfall"),
+    ).orderBy("state_code", "tax_category", "period")
+
+
+def determine_invoice_tax(t: AuditTables) -> DataFrame:
+    """Tax due on every invoice line from certificates and rates alone, as at the sale.
+
+    The first that holds decides: ``EXEMPT`` if a certificate covers the invoice,
+    whatever the seller flagged; ``NO RATE``; ``RATE CONFLICT`` if rate versions
+    in force disagree; ``NOT TAXABLE``; else ``TAXABLE``. Each line is looked up
+    once against all versions of its jurisdiction and category, so overlapping
+    versions never repeat it.
+    """
+    supported = supporting_certificate_join(
+        t.invoices.select("transaction_id", "customer_id", "jurisdiction_id", "txn_date"), t.exemption_certificates, "left_semi"
+    ).select("transaction_id", F.lit(True).alias("supported"))
+    lines = sale_lines(t, t.invoices.join(supported, "transaction_id", "left"), extra=("supported",))
+    version = F.struct("effective_from", "effective_to", F.struct("is_taxable", "combined_rate").alias("rate"))
+    versions = t.tax_rates.groupBy("jurisdiction_id", "tax_category").agg(F.collect_list(version).alias("versions"))
+    in_force = F.filter("versions", lambda v: in_window(F.col("txn_date"), v["effective_from"], v["effective_to"]))
+    rates = F.array_distinct(F.transform(in_force, lambda v: v["rate"]))
+    rows = lines.join(versions, ["jurisdiction_id", "tax_category"], "left").withColumn(
+        "_rates", F.coalesce(rates, F.array().cast("array<struct<is_taxable:int,combined_rate:decimal(9,6)>>"))
+    )
+    rate = F.get("_rates", F.lit(0))
+    determination = (
+        F.when(F.col("supported"), "EXEMPT").when(F.size("_rates") == 0, "NO RATE").when(F.size("_rates") > 1, "RATE CONFLICT")
+        .when(rate["is_taxable"] == 0, "NOT TAXABLE").otherwise("TAXABLE")
+    )
+    rows = rows.withColumn("determination", determination)
+    rows = rows.withColumn("combined_rate", F.when(F.col("determination") == "TAXABLE", rate["combined_rate"]))
+    due = F.when(F.col("determination").isin("EXEMPT", "NOT TAXABLE"), zero_money()).otherwise(money(statutory_tax()))
+    return rows.select(
+        "line_id", "transaction_id", "line_amount", "determination", "combined_rate", due.alias("tax_due"), "tax_collected"
+    ).orderBy("line_id")

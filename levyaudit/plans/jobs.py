@@ -12,9 +12,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
+from levyaudit.functions.money import amount, money, zero_money
 from levyaudit.plans import detail as d
 from levyaudit.plans import determination as det
 from levyaudit.plans import exemptions as ex
@@ -23,7 +24,7 @@ from levyaudit.plans import reconciliation as rc
 from levyaudit.plans import reporting as rp
 from levyaudit.plans import validation as va
 from levyaudit.sources.schemas import SCHEMAS
-from levyaudit.sources.sinks import export_csv, fresh_output, save_table
+from levyaudit.sources.sinks import export_csv, fresh_output, save_divided, save_table
 from levyaudit.sources.tables import (
     AuditTables, conform, conform_table, latest_versions, load_conformed, read_conformed, read_tables, table_path,
 )
@@ -148,6 +149,45 @@ def export_bi_datasets(spark: SparkSession, path: str, output: str | None = None
     return _counted(spark, "dataset", parts, "rows").select("dataset", F.col("rows").cast("bigint")).orderBy("dataset")
 
 
+def write_monthly_facts(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
+    """Write the conformed invoices and lines divided by month of sale; returns what each month holds.
+
+    ``<output>/invoices.parquet`` and ``<output>/invoice_lines.parquet`` have one
+    folder for each ``period``, so a report on one month reads that month alone. A line
+    goes with its invoice; lines without one are kept under a NULL period.
+    """
+    output = output or fresh_output(spark, "monthly")
+    t = load_conformed(spark, path)
+    month = F.date_format("txn_date", "yyyy-MM")
+    invoices = t.invoices.withColumn("period", month)
+    periods = t.invoices.select("transaction_id", month.alias("period"))
+    facts = {"invoices": invoices, "invoice_lines": t.invoice_lines.join(periods, "transaction_id", "left")}
+    written = {}
+    for name, df in facts.items():
+        save_divided(df.select(*SCHEMAS[name].fieldNames(), "period"), table_path(output, name), "period")
+        written[name] = spark.read.schema(StructType([*SCHEMAS[name].fields, StructField("period", StringType())])).parquet(table_path(output, name))
+    one, none = F.lit(1), F.lit(0)
+    rows = written["invoices"].select("period", one.alias("_invoice"), none.alias("_line"), zero_money().alias("_sales"), zero_money().alias("_tax"))
+    rows = rows.unionByName(written["invoice_lines"].select(
+        "period", none.alias("_invoice"), one.alias("_line"), amount(F.col("quantity"), F.col("unit_price")).alias("_sales"),
+        F.coalesce("tax_collected", zero_money()).alias("_tax"),
+    ))
+    return rows.groupBy("period").agg(
+        F.sum("_invoice").alias("invoices"), F.sum("_line").alias("lines"), money(F.sum("_sales")).alias("sales"),
+        money(F.sum("_tax")).alias("tax_collected"),
+    ).orderBy("period")
+
+
+def exposure_ledger(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
+    """Write every item behind the exposure totals to ``<output>/ledger.parquet``, divided by state; returns them all."""
+    output = output or fresh_output(spark, "exposure")
+    t = load_conformed(spark, path)
+    items = rp.exposure_items(t, d.detail_with_support(t))
+    save_divided(items, f"{output}/ledger.parquet", "state_code")
+    ledger = spark.read.schema(items.schema).parquet(f"{output}/ledger.parquet").select(*items.columns)
+    return ledger.orderBy("exposure_type", F.col("amount").desc(), "line_id", "rate_id")
+
+
 def merge_invoice_batch(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Merge a batch into the keyed invoice table: the greater ``recorded_at`` wins per transaction.
 

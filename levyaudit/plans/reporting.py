@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from levyaudit.functions.money import amount, money, percent
+from levyaudit.functions.money import EXACT_TAX, amount, money, percent
 from levyaudit.functions.tax import due_tax, floored_shortfall, statutory_tax
 from levyaudit.operators.running import running_totals
 from levyaudit.sources.tables import AuditTables
@@ -124,6 +124,34 @@ def exposure_summary(t: AuditTables, detail_flagged: DataFrame) -> DataFrame:
     return rows.orderBy("_pos").drop("_pos")
 
 
+def exposure_items(t: AuditTables, detail_flagged: DataFrame) -> DataFrame:
+    """Every item behind the totals of :func:`exposure_summary`, with what it adds, exact and unrounded.
+
+    A line may stand under more than one type, and once per rate version in force.
+    """
+    keys = ["jurisdiction_id", "period_year", "period_month"]
+    shown = ["line_id", "rate_id", "transaction_id", "invoice_no", "customer_id", "jurisdiction_id", "state_code", "txn_date"]
+
+    def entry(label: str, value: Column) -> Column:
+        return F.struct(F.lit(label).alias("exposure_type"), value.cast(EXACT_TAX).alias("amount"))
+
+    # both detail types come from one pass over the detail
+    entries = F.array(entry(UNDER_COLLECTED, floored_shortfall()), entry(UNSUPPORTED, _unsupported_tax()))
+    from_detail = detail_flagged.select(*shown, F.explode(entries).alias("_e")).select("_e.exposure_type", *shown, "_e.amount")
+    inv = t.invoices.select(
+        "transaction_id", "invoice_no", "customer_id", "jurisdiction_id", "txn_date",
+        F.year("txn_date").alias("period_year"), F.month("txn_date").alias("period_month"),
+    )
+    unfiled = (
+        inv.join(t.tax_returns.select(*keys), keys, "left_anti")
+        .join(t.jurisdictions.select("jurisdiction_id", "state_code"), "jurisdiction_id", "left")
+        .join(t.invoice_lines.select("line_id", "transaction_id", "tax_collected"), "transaction_id")
+        .withColumn("rate_id", F.lit(None).cast("bigint"))
+        .select(F.lit(NOT_REMITTED).alias("exposure_type"), *shown, F.col("tax_collected").cast(EXACT_TAX).alias("amount"))
+    )
+    return from_detail.unionByName(unfiled).where("amount <> 0")
+
+
 def bi_fact_transaction_detail(detail: DataFrame) -> DataFrame:
     """Denormalised line fact for BI with expected tax and variance as in the variance report."""
     due = due_tax()

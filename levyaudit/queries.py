@@ -345,3 +345,33 @@ def lapsed_certificate_sales(spark: SparkSession, path: str) -> DataFrame:
 
 def registration_lag(spark: SparkSession, path: str) -> DataFrame:
     return _nx.registration_lag(_t(spark, path))
+
+
+def determine_invoice_tax(spark: SparkSession, path: str) -> DataFrame:
+    return _det.determine_invoice_tax(_t(spark, path))
+
+
+def rate_change_exposure(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return _det.rate_change_exposure(_d.detail_rows(t), t.tax_rates)
+
+
+def certificate_gap_exposure(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return _ex.certificate_gap_exposure(t, _d.detail_rows(t))
+
+
+def returns_as_filed(spark: SparkSession, path: str) -> DataFrame:
+    return _rc.returns_as_filed(_t(spark, path), read_table(spark, path, "invoices"))
+
+
+def use_tax_accrual(spark: SparkSession, path: str) -> DataFrame:
+    return _rc.use_tax_accrual(_t(spark, path), read_table(spark, path, "purchases"))
+
+
+def exposure_ledger(spark: SparkSession, path: str) -> DataFrame:
+    return _jobs.exposure_ledger(spark, path)
+
+
+def write_monthly_facts(spark: SparkSession, path: str) -> DataFrame:
+    return _jobs.write_monthly_facts(spark, path)

@@ -93,6 +93,17 @@ SCHEMAS: dict[str, T.StructType] = {
         _f("tax_remitted", MONEY),
         _f("filed_date", T.DateType()),
     ]),
+    # the seller's own purchases, which only the use tax report reads
+    "purchases": T.StructType([
+        _f("purchase_id", T.LongType()),
+        _f("vendor_name", T.StringType()),
+        _f("jurisdiction_id", T.LongType()),
+        _f("tax_category", T.StringType()),
+        _f("purchase_date", T.DateType()),
+        _f("amount", MONEY),
+        _f("tax_charged", MONEY),
+        _f("exemption_applied", T.IntegerType()),
+    ]),
 }
 
 # Values the source schema fills in when a row omits the column.

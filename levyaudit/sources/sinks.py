@@ -28,6 +28,14 @@ def save_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def save_divided(df: DataFrame, path: str, column: str) -> None:
+    """Write ``df`` with one folder for each value of ``column``, replacing any earlier copy.
+
+    Rows are gathered by that column first, so a value has few files; a value with many rows is split over several tasks.
+    """
+    df.hint("rebalance", F.col(column)).write.mode("overwrite").partitionBy(column).parquet(path)
+
+
 def save_tables(frames: dict[str, DataFrame], path: str) -> None:
     """Write every DataFrame to ``<path>/<name>.parquet``, replacing earlier output."""
     for name, df in frames.items():
