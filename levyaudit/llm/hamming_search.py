@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-ROW_BLOCK, QUERY_BLOCK = 1 << 16, 1 << 14
+ROW_BLOCK, QUERY_BLOCK = 1 << 16, 1 << 11
 SEGMENT_BITS = 16
 
 _VALUES = np.arange(1 << SEGMENT_BITS, dtype=np.uint16)
