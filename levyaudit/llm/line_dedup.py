@@ -1,10 +1,8 @@
 """Remove lines that repeat, exactly or nearly, across a corpus.
 
-A line's shingles are the ten characters at most from each of its word starts
-on, eight in the word and two in the next.
-MinHash bands over them join each line to one representative per band value,
-the exact Jaccard similarity of the full shingle sets confirms those pairs, and
-one line per connected component stays: the first in order of document and
+A line's shingles are all runs of five characters in it. MinHash bands over them
+join each line to one representative per band value, the exact Jaccard similarity
+of the full shingle sets confirms those pairs, and one line per connected component stays: the first in order of document and
 place. Everything runs as DataFrame operations inside the JVM.
 """
 
@@ -15,26 +13,27 @@ from pyspark.sql import functions as F
 
 from levyaudit.operators.components import connected_components
 
-WORD_CHARS, NEXT_CHARS = 8, 2
+SHINGLE_CHARS = 5
 #: Two lines with similarity 0.8 share one of 8 bands of 4 minima with probability 0.985, at 0.9 with 0.9998.
 BANDS, ROWS = 8, 4
 
 
 def line_shingles(line: Column) -> Column:
-    """Sorted distinct hashes of the characters from each word start on."""
-    words = F.split(line, " ")
-    following = F.concat(F.slice(words, 2, F.size(words)), F.array(F.lit("")))
-    hashes = F.zip_with(words, following, lambda a, b: F.hash(F.substring(a, 1, WORD_CHARS), F.substring(b, 1, NEXT_CHARS)))
-    return F.sort_array(F.array_distinct(hashes))
+    """Sorted distinct hashes of all runs of ``SHINGLE_CHARS`` characters; a shorter line is one run."""
+    run = rf"(?s)(?=(.{{{SHINGLE_CHARS}}}|^.{{1,{SHINGLE_CHARS - 1}}}\z))."
+    return F.sort_array(F.array_distinct(F.transform(F.regexp_extract_all(line, F.lit(run), F.lit(1)), lambda s: F.hash(s))))
 
 
-def _bands(shingles: Column) -> Column:
-    """The least ``ROWS`` shingles in each of ``BANDS`` random orders, as one number a band."""
-
-    def band(k: int) -> Column:
-        return F.xxhash64(F.lit(k), F.slice(F.sort_array(F.transform(shingles, lambda s: F.hash(F.lit(k), s))), 1, ROWS))
-
-    return F.array(*map(band, range(BANDS)))
+def _with_bands(lines: DataFrame) -> DataFrame:
+    """Add ``bands``: for each of ``BANDS`` marks on the circle of hash values, the next ``ROWS`` shingles, as one number."""
+    marks = [k * 2**32 // BANDS - 2**31 for k in range(BANDS)]
+    lines = lines.withColumn("_marked", F.sort_array(F.concat("shingles", F.array(*(F.lit(m).cast("int") for m in marks)))))
+    circle = F.concat("shingles", F.slice("shingles", 1, ROWS))
+    return lines.withColumn("_circle", circle).withColumn("bands", F.array(*(
+        # the marks before this one are no shingles
+        F.xxhash64(F.lit(k), F.slice("_circle", (F.array_position("_marked", F.lit(m).cast("int")) - k).cast("int"), F.lit(ROWS)))
+        for k, m in enumerate(marks)
+    )))
 
 
 def numbered_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -43,6 +42,17 @@ def numbered_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     return lines.where(F.col("line").rlike(r"[^\x20\x09-\x0D]")).withColumn("line_key", F.xxhash64("line", F.lit(1)))
 
 
+def _links(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """``(src, dst)`` of similar lines among the ``members`` ``(band, line_key)`` of each band value."""
+    leaders = members.groupBy("band").agg(F.min("line_key").alias("src"))
+    pairs = members.join(leaders, "band").where("line_key != src").select("src", F.col("line_key").alias("dst")).distinct()
+    both = pairs.join(sets.withColumnsRenamed({"line_key": "src", "shingles": "a"}), "src").join(
+        sets.withColumnsRenamed({"line_key": "dst", "shingles": "b"}), "dst"
+    )
+    common = F.size(F.array_intersect("a", "b"))
+    return both.where(common >= threshold * (F.size("a") + F.size("b") - common)).select("src", "dst").checkpoint()
+
+
 def line_groups(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(doc_id, line_no, first_doc_id, first_line_no, kept)`` for every line that holds a word.
 
@@ -54,19 +64,14 @@ def line_groups(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id",
 
     Intermediate tables are checkpointed in the session's checkpoint folder.
     """
-    lines = numbered_lines(docs, id_col, text_col).withColumn("shingles", line_shingles(F.col("line")))
+    texts = numbered_lines(docs, id_col, text_col)
     # equal lines have one key, and are one node from here on
-    lines = lines.select("doc_id", "line_no", "line_key", "shingles", _bands(F.col("shingles")).alias("bands")).checkpoint()
+    lines = _with_bands(texts.withColumn("shingles", line_shingles(F.col("line")))).select("doc_id", "line_no", "line_key", "bands").checkpoint()
     bands = lines.select("line_key", F.explode("bands").alias("band"))
-    leaders = bands.groupBy("band").agg(F.min("line_key").alias("src"))
-    pairs = bands.join(leaders, "band").where("line_key != src").select("src", F.col("line_key").alias("dst")).distinct().checkpoint()
-    compared = pairs.select(F.explode(F.array("src", "dst")).alias("line_key")).distinct()
-    sets = lines.join(compared, "line_key", "left_semi").select("line_key", "shingles").dropDuplicates(["line_key"])
-    both = pairs.join(sets.withColumnsRenamed({"line_key": "src", "shingles": "a"}), "src").join(
-        sets.withColumnsRenamed({"line_key": "dst", "shingles": "b"}), "dst"
-    )
-    common = F.size(F.array_intersect("a", "b"))
-    links = both.where(common >= threshold * (F.size("a") + F.size("b") - common)).select("src", "dst").checkpoint()
+    shared = bands.groupBy("band").agg(F.min("line_key").alias("a"), F.max("line_key").alias("b")).where("a != b").select("band")
+    members = bands.join(shared, "band").distinct().checkpoint()
+    compared = texts.join(members.select("line_key").distinct(), "line_key", "left_semi").dropDuplicates(["line_key"])
+    links = _links(members, compared.select("line_key", line_shingles(F.col("line")).alias("shingles")).checkpoint(), threshold)
     nodes = links.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
     groups = connected_components(nodes, links).withColumnRenamed("node", "line_key")
     firsts = lines.groupBy("line_key").agg(F.min(F.struct("doc_id", "line_no")).alias("first"))

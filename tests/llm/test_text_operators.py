@@ -168,6 +168,16 @@ def test_line_groups_find_repeated_and_edited_lines(spark):
     assert left == {1: rows[0][1], 2: "first words", 3: " \n", 4: None, 5: ""}
 
 
+def test_lines_are_compared_by_all_their_characters(spark):
+    # made-up addresses and sentences
+    lines = [
+        "https://example.org/harbour/tides", "https://example.org/orchard/apples-and-pears", "0000000000000017", "0000000000429461",
+        "今天天气很好我们去公园散步", "今天天气很好我们在家里看书写字", "Andththwhwh.", "Andththwhes.", "abc", "abd",
+    ]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id bigint, text string")
+    assert {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(docs).collect()} == dict(enumerate(lines))
+
+
 def test_mix_meets_targets_and_repeats_itself(spark):
     rng = random.Random(4)
     # source a is far too small for its share
