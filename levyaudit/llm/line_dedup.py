@@ -1,21 +1,28 @@
 """Remove lines that repeat, exactly or nearly, across a corpus.
 
 A line's shingles are all runs of five characters in it. MinHash bands over them
-join each line to one representative per band value, the exact Jaccard similarity
-of the full shingle sets confirms those pairs, and one line per connected component stays: the first in order of document and
+bring similar lines together. Among the lines with one band value, leaders are
+compared with all others by the exact Jaccard similarity of the full shingle
+sets; lines like none of them become leaders in turn, until none is left over.
+One line per connected component stays: the first in order of document and
 place. Everything runs as DataFrame operations inside the JVM.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from levyaudit.operators.components import connected_components
 
 SHINGLE_CHARS = 5
-#: Two lines with similarity 0.8 share one of 8 bands of 4 minima with probability 0.985, at 0.9 with 0.9998.
-BANDS, ROWS = 8, 4
+#: Two lines with similarity 0.8 share one of 16 bands of 6 minima with probability 0.992, at 0.9 with 0.99999.
+#: Fewer minima would bring together more unlike lines the larger the corpus is.
+BANDS, ROWS = 16, 6
+#: Each round takes up to this many times as many leaders for a band value as the one before.
+MORE_LEADERS = 8
 
 
 def line_shingles(line: Column) -> Column:
@@ -44,13 +51,21 @@ def numbered_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
 def _links(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """``(src, dst)`` of similar lines among the ``members`` ``(band, line_key)`` of each band value."""
-    leaders = members.groupBy("band").agg(F.min("line_key").alias("src"))
-    pairs = members.join(leaders, "band").where("line_key != src").select("src", F.col("line_key").alias("dst")).distinct()
-    both = pairs.join(sets.withColumnsRenamed({"line_key": "src", "shingles": "a"}), "src").join(
-        sets.withColumnsRenamed({"line_key": "dst", "shingles": "b"}), "dst"
-    )
-    common = F.size(F.array_intersect("a", "b"))
-    return both.where(common >= threshold * (F.size("a") + F.size("b") - common)).select("src", "dst").checkpoint()
+    found, waiting, most = [], members, 1
+    while not found or not waiting.isEmpty():
+        leaders = waiting.groupBy("band", F.pmod("line_key", F.lit(most)).alias("_part")).agg(F.min("line_key").alias("src")).drop("_part")
+        met = members.join(leaders, "band").where("line_key != src").select("band", "src", F.col("line_key").alias("dst"))
+        both = met.select("src", "dst").distinct().join(sets.withColumnsRenamed({"line_key": "src", "shingles": "a"}), "src").join(
+            sets.withColumnsRenamed({"line_key": "dst", "shingles": "b"}), "dst"
+        )
+        common = F.size(F.array_intersect("a", "b"))
+        links = both.where(common >= threshold * (F.size("a") + F.size("b") - common)).select("src", "dst").checkpoint()
+        found.append(links)
+        settled = met.join(links, ["src", "dst"], "left_semi").select("band", F.col("dst").alias("line_key")).unionByName(
+            leaders.withColumnRenamed("src", "line_key")
+        )
+        waiting, most = waiting.join(settled, ["band", "line_key"], "left_anti").checkpoint(), most * MORE_LEADERS
+    return reduce(DataFrame.unionByName, found).distinct().checkpoint()
 
 
 def line_groups(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
