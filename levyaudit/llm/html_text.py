@@ -3,7 +3,9 @@
 A page is cut into blocks at block-level tags. The first pass decides blocks by
 where they stand (menus, sidebars, notices and the like are told by tag, role
 and class names; an ``article`` or ``main`` element holds the content if there
-is one) and by link density, length and stop-word density. The second pass
+is one) and by link density, length and stop-word density. Missing stop words
+count against a block only if the rest of the page is in a language whose stop
+words are known, and never against code, tables and other scripts. The second pass
 gives each undecided block, mostly headings and short paragraphs, the label of
 its nearest decided neighbour.
 """
@@ -35,6 +37,8 @@ BLOCKS = frozenset(
 #: Elements that hold other blocks, and so decide for them.
 CONTAINERS = BLOCKS - frozenset("p hr h1 h2 h3 h4 h5 h6 dt dd li td th tr".split())
 CONTENT = frozenset(["article", "main"])
+#: Elements whose text, code or data, need not read like prose.
+DATA = frozenset(["pre", "table"])
 ASIDE = frozenset("nav aside footer form menu dialog".split())
 ASIDE_ROLES = frozenset("navigation banner complementary contentinfo search form dialog alert menu".split())
 #: Words in class names and ids of what is not the article.
@@ -64,6 +68,7 @@ class Block:
     links: int
     aside: bool
     content: bool
+    data: bool = False
     good: bool | None = None
 
 
@@ -86,7 +91,7 @@ def _is_aside(tag: str, attributes: str, in_content: bool) -> bool:
 def blocks(page: str) -> list[Block]:
     """Cut a page into its blocks with text, in order; markup may be unclosed or damaged."""
     found: list[Block] = []
-    stack: list[tuple[str, bool, bool]] = [("", False, False)]  # tag, aside, content
+    stack: list[tuple[str, bool, bool, bool]] = [("", False, False, False)]  # tag, aside, content, data
     pieces: list[str] = []
     link_at, linked, links, own_aside, at = None, 0, 0, False, 0
 
@@ -97,7 +102,7 @@ def blocks(page: str) -> list[Block]:
             link_at = 0
         text = " ".join("".join(pieces).split())
         if text:
-            found.append(Block(text, min(linked, len(text)), links, stack[-1][1] or own_aside, stack[-1][2]))
+            found.append(Block(text, min(linked, len(text)), links, stack[-1][1] or own_aside, *stack[-1][2:]))
         pieces.clear()
         linked, links, own_aside = 0, int(link_at is not None), False
 
@@ -118,9 +123,9 @@ def blocks(page: str) -> list[Block]:
             if tag not in CONTAINERS:
                 own_aside = not token[2] and _is_aside(tag, token[4], stack[-1][2])
             elif not token[2]:
-                _, aside, content = stack[-1]
-                stack.append((tag, aside or _is_aside(tag, token[4], content), content or tag in CONTENT))
-            elif any(tag == open_tag for open_tag, _, _ in stack):
+                _, aside, content, data = stack[-1]
+                stack.append((tag, aside or _is_aside(tag, token[4], content), content or tag in CONTENT, data or tag in DATA))
+            elif any(tag == open_tag for open_tag, *_ in stack):
                 while stack.pop()[0] != tag:
                     pass
     if at < len(page):
@@ -132,15 +137,25 @@ def blocks(page: str) -> list[Block]:
 def classify(found: list[Block]) -> None:
     """Set ``good`` on every block."""
     marked = any(b.content and not b.aside for b in found)
+    counts = []
     for block in found:
         words = _WORD.findall(block.text.lower())
-        stops = sum(w in STOP_WORDS for w in words) / max(1, len(words))
+        counts.append((sum(w in STOP_WORDS for w in words), len(words)))
+    page_stops, page_words = (sum(c[k] for b, c in zip(found, counts, strict=True) if not b.aside) for k in (0, 1))
+    for block, (n_stops, n_words) in zip(found, counts, strict=True):
+        stops = n_stops / max(1, n_words)
         if block.aside or marked and not block.content or block.links > 1 and block.linked > 0.5 * len(block.text):
             block.good = False
         elif len(block.text) >= 70 and stops >= 0.2:
             block.good = True
-        elif not marked and len(block.text) >= 200 and stops < 0.05:
-            block.good = False
+        elif not marked:
+            # other scripts take more bytes a character, and say more with it
+            size = len(block.text.encode("utf-8", "replace"))
+            known_language = page_words > n_words and page_stops - n_stops >= 0.2 * (page_words - n_words)
+            if block.data or not known_language or size > 1.5 * len(block.text):
+                block.good = True if size >= 70 else None
+            elif len(block.text) >= 200 and stops < 0.05:
+                block.good = False
     # an article's own edges count as decided content; elsewhere the page's edges decide nothing
     before, after = _nearest(found, marked), _nearest(found[::-1], marked)[::-1]
     for block, (left, left_at), (right, right_at) in zip(found, before, after, strict=True):

@@ -251,6 +251,21 @@ def test_main_text_of_pages():
     assert [html_text.main_text(p) for p in (None, "", "<p>", "just words", "1 < 2 &lt; 3")] == ["", "", "", "just words", "1 < 2 < 3"]
 
 
+def test_main_text_keeps_other_languages_code_and_tables():
+    russian = "Весной река поднялась выше старого моста, поэтому жители деревни переправлялись через неё на лодках. " * 3
+    polish = "Wiosną rzeka podniosła się ponad stary most, więc mieszkańcy wsi przeprawiali się przez nią łodziami. " * 3
+    chinese = "春天河水涨过了旧桥，村民们只好划船过河，孩子们每天早晨都在岸边等船。" * 7
+    menu = "<nav><a href=/>x</a></nav>"
+    for text in (russian, polish, chinese):
+        assert html_text.main_text(f"{menu}<h1>1</h1><p>{text}</p><p>{text}</p>") == "\n".join(["1", text.strip(), text.strip()])
+    english = "This is the text of the page and it is long enough that the rules can decide it by the words in it."
+    code, cell = "total = sum(values[k] * weight[k]); " * 8, "Oslo 14.2 Bergen 11.8 Tromsø 3.9 " * 8
+    page = f"{menu}<p>{english}</p><pre>{code}</pre><table><tr><td>{cell}</table><p>{russian}</p>"
+    assert html_text.main_text(page) == "\n".join([english, code.strip(), cell.strip(), russian.strip()])
+    keywords = "cheap flights hotels rental cars insurance " * 6
+    assert html_text.main_text(f"<p>{english}</p><p>{keywords}</p>") == english
+
+
 def test_quality_counts_equal_plain_counting(spark, documents):
     extra = ["x x x y x x x", "same line\nsame line\n\n\nsame line \nother", "a b c d a b c", "#* $%&|<> é中", "SHOUTING WORDS " * 40 + "end"]
     rows = [(r[0], r[1]) for r in documents] + [(1000 + i, t) for i, t in enumerate(extra)]
