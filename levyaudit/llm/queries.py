@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from levyaudit.llm import hamming_search, html_text, line_dedup, mixing, near_duplicates, packing, quality_model, quality_rules, token_files
+from levyaudit.llm import centroid_clusters, hamming_search, html_text, line_dedup, mixing, near_duplicates, packing, quality_model, quality_rules
+from levyaudit.llm import token_files, vector_codes, vector_search
 from levyaudit.llm.tokens import read_definition
 from levyaudit.sources.sinks import fresh_output
 
@@ -76,3 +79,38 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and rule verdicts of every document."""
     return quality_rules.apply_quality_rules(read(spark, folder, "documents"))
+
+
+def _digest(numbers: np.ndarray) -> str:
+    return hashlib.sha256(",".join(map(str, numbers.ravel().tolist())).encode()).hexdigest()
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """16 clusters of the 64-dimensional embeddings, with each cluster's and the whole table's inertia."""
+    vectors = read(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    assigned, centroids = centroid_clusters.cluster_vectors(vectors, k=16, rounds=3, scale=64, length=64)
+    inertia = {row["cluster"]: row["inertia"] for row in assigned.groupBy("cluster").agg(F.sum("distance").alias("inertia")).collect()}
+    clusters = [(n, inertia.get(n, 0), sum(inertia.values()), _digest(c)) for n, c in enumerate(centroids)]
+    columns = spark.createDataFrame(clusters, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return assigned.join(F.broadcast(columns), "cluster").select(
+        F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 rows of largest inner product with every vector whose id 20 divides."""
+    vectors = read(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    found = vector_search.nearest_by_product(vectors.where("id % 20 = 0"), vectors, k=20)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Four-byte codes of the embeddings, with the error of each code and of each label."""
+    vectors = read(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), "label", F.col("embedding").alias("vector"))
+    codes, codebooks = vector_codes.compress_vectors(vectors, parts=4, entries=256, rounds=4, scale=1024)
+    of_label = codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return codes.join(of_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        F.col("id").alias("vec_id"),
+        F.array_join(F.transform("code", lambda entry: F.lower(F.lpad(F.hex(entry), 2, "0"))), "").alias("code"),
+        "error", "label_error", F.lit(_digest(codebooks)).alias("codebooks_sha256"),
+    )
