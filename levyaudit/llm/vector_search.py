@@ -241,7 +241,7 @@ def nearest_by_product(queries: DataFrame, vectors: DataFrame, k: int = 20, reca
     # of equal vectors only the k + 1 with the lowest ids can be among the nearest
     rank = F.dense_rank().over(Window.partitionBy("vector").orderBy("id"))
     out = fresh_output(spark, "vector-search")
-    clean(vectors).withColumn("place", rank).where(F.col("place") <= k + 1).drop("place").distinct().write.parquet(out)
+    clean(vectors).distinct().withColumn("place", rank).where(F.col("place") <= k + 1).drop("place").write.parquet(out)
     rows = spark.read.parquet(out)
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
     n_rows, longest = rows.agg(F.count("*"), F.sqrt(F.max(square))).first()
