@@ -19,6 +19,7 @@ from levyaudit.plans import approximate as _ap
 from levyaudit.plans import entities as _en
 from levyaudit.plans import jobs as _jobs
 from levyaudit.plans import learning as _ln
+from levyaudit.plans import matching as _ma
 from levyaudit.plans import rates as _rates
 from levyaudit.plans import reporting as _rp
 from levyaudit.sources.tables import AuditTables, load_conformed, read_table
@@ -375,3 +376,16 @@ def exposure_ledger(spark: SparkSession, path: str) -> DataFrame:
 
 def write_monthly_facts(spark: SparkSession, path: str) -> DataFrame:
     return _jobs.write_monthly_facts(spark, path)
+
+
+# Leads found by matching records.
+def remittance_gap_matches(spark: SparkSession, path: str) -> DataFrame:
+    return _ma.remittance_gap_matches(_t(spark, path))
+
+
+def possible_duplicate_invoices(spark: SparkSession, path: str) -> DataFrame:
+    return _ma.possible_duplicate_invoices(_t(spark, path))
+
+
+def similar_customer_names(spark: SparkSession, path: str) -> DataFrame:
+    return _ma.similar_customer_names(_t(spark, path))
