@@ -15,7 +15,7 @@ UNSUPPORTED = "Tax on unsupported exempt sales"
 NOT_REMITTED = "Tax collected but not yet remitted"
 
 
-def _unsupported_tax() -> F.Column:
+def unsupported_tax() -> F.Column:
     """Full tax on a taxable line of an unsupported exempt invoice, else 0."""
     hit = F.col("unsupported") & (F.col("exemption_applied") == 1) & (F.col("is_taxable") == 1)
     return F.when(hit, statutory_tax()).otherwise(F.lit(0))
@@ -30,7 +30,7 @@ def customer_risk_ranking(detail_flagged: DataFrame) -> DataFrame:
     total. The rank comes from a balanced prefix count over the distinct totals
     rather than a single-partition global window.
     """
-    exposure = _unsupported_tax() + floored_shortfall()
+    exposure = unsupported_tax() + floored_shortfall()
     # Written once to the checkpoint folder: the totals are read by the ranking and the final join.
     totals = detail_flagged.groupBy("customer_name").agg(F.sum(exposure).alias("_total")).where(
         F.col("_total") > 0
@@ -71,7 +71,7 @@ def compliance_scorecard(t: AuditTables, detail_flagged: DataFrame) -> DataFrame
     sales = detail_flagged.groupBy("state_code").agg(
         money(F.sum("line_amount")).alias("gross_sales"),
         money(F.sum("tax_collected")).alias("tax_collected"),
-        money(F.sum(_unsupported_tax())).alias("_exposure"),
+        money(F.sum(unsupported_tax())).alias("_exposure"),
     )
     remitted = (
         t.tax_returns.join(t.jurisdictions.select("jurisdiction_id", "state_code"), "jurisdiction_id")
@@ -94,7 +94,7 @@ def exposure_summary(t: AuditTables, detail_flagged: DataFrame) -> DataFrame:
     once; empty input gives zeros.
     """
     both = detail_flagged.agg(
-        F.sum(floored_shortfall()).alias("_under"), F.sum(_unsupported_tax()).alias("_unsupported")
+        F.sum(floored_shortfall()).alias("_under"), F.sum(unsupported_tax()).alias("_unsupported")
     )
     keys = ["jurisdiction_id", "period_year", "period_month"]
     inv = t.invoices.select(
@@ -136,7 +136,7 @@ def exposure_items(t: AuditTables, detail_flagged: DataFrame) -> DataFrame:
         return F.struct(F.lit(label).alias("exposure_type"), value.cast(EXACT_TAX).alias("amount"))
 
     # both detail types come from one pass over the detail
-    entries = F.array(entry(UNDER_COLLECTED, floored_shortfall()), entry(UNSUPPORTED, _unsupported_tax()))
+    entries = F.array(entry(UNDER_COLLECTED, floored_shortfall()), entry(UNSUPPORTED, unsupported_tax()))
     from_detail = detail_flagged.select(*shown, F.explode(entries).alias("_e")).select("_e.exposure_type", *shown, "_e.amount")
     inv = t.invoices.select(
         "transaction_id", "invoice_no", "customer_id", "jurisdiction_id", "txn_date",

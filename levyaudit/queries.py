@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from levyaudit.plans import detail as _d
 from levyaudit.plans import determination as _det
+from levyaudit.plans import drivers as _dr
 from levyaudit.plans import exemptions as _ex
 from levyaudit.plans import nexus as _nx
 from levyaudit.plans import reconciliation as _rc
@@ -22,8 +23,10 @@ from levyaudit.plans import learning as _ln
 from levyaudit.plans import matching as _ma
 from levyaudit.plans import rates as _rates
 from levyaudit.plans import reporting as _rp
+from levyaudit.plans import scorecard as _sc
 from levyaudit.sources.tables import AuditTables, load_conformed, read_table
 from levyaudit.streaming import jobs as _st
+from levyaudit.streaming import monitors as _mo
 
 
 def _t(spark: SparkSession, path: str) -> AuditTables:
@@ -389,3 +392,32 @@ def possible_duplicate_invoices(spark: SparkSession, path: str) -> DataFrame:
 
 def similar_customer_names(spark: SparkSession, path: str) -> DataFrame:
     return _ma.similar_customer_names(_t(spark, path))
+
+
+# Review samples, forecasts and causes.
+def audit_sample_selection(spark: SparkSession, path: str) -> DataFrame:
+    return _ap.audit_sample_selection(_t(spark, path))
+
+
+def shortfall_confidence(spark: SparkSession, path: str) -> DataFrame:
+    return _ap.shortfall_confidence(_detail(spark, path))
+
+
+def exposure_drivers(spark: SparkSession, path: str) -> DataFrame:
+    return _dr.exposure_drivers(_flagged(spark, path)[1])
+
+
+def nexus_crossing_forecast(spark: SparkSession, path: str) -> DataFrame:
+    return _nx.nexus_crossing_forecast(_t(spark, path))
+
+
+def scorecard_changes(spark: SparkSession, path: str) -> DataFrame:
+    return _sc.scorecard_changes(spark, path)
+
+
+def stream_missing_return_alerts(spark: SparkSession, path: str) -> DataFrame:
+    return _mo.stream_missing_return_alerts(spark, path)
+
+
+def stream_exempt_purchase_sessions(spark: SparkSession, path: str) -> DataFrame:
+    return _mo.stream_exempt_purchase_sessions(spark, path)

@@ -24,26 +24,26 @@ from pyspark.sql import types as T
 from levyaudit.operators.running import running_totals
 from levyaudit.plans.detail import detail_rows, unsupported_exemptions
 from levyaudit.plans.determination import finding_rows
-from levyaudit.plans.exemptions import invoice_amounts
 from levyaudit.sources.schemas import SCHEMAS
 from levyaudit.sources.sinks import fresh_output
 from levyaudit.sources.tables import conform_table, load_conformed
 from levyaudit.streaming import epochs as ep
+from levyaudit.streaming.totals import invoice_totals
 
 
 def stream_table(
     spark: SparkSession, path: str, name: str, landing: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A file stream of table ``name`` with its declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    """A file stream of table ``name`` with its declared schema; columns that the files omit get their defaults."""
+    # Files may land directly or inside folders written by other jobs. Without a landing folder, a glob path makes
+    # the source list the table's single file, or the part files of its folder, whichever layout the dataset uses.
+    source = f"{landing.rstrip('/')}/{name}" if landing else f"{path.rstrip('/')}/{name}.parque[t]"
+    present = spark.read.option("recursiveFileLookup", bool(landing)).parquet(source).columns
+    declared = T.StructType([f for f in SCHEMAS[name].fields if f.name in present])
+    reader = spark.readStream.schema(declared).option("recursiveFileLookup", bool(landing))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if landing:
-        # Files may land directly or inside folders written by other jobs.
-        return conform_table(reader.option("recursiveFileLookup", True).parquet(f"{landing.rstrip('/')}/{name}"), name)
-    # A glob path: the file source then lists the table's single file, or the
-    # part files of its folder, whichever layout the dataset uses.
-    return conform_table(reader.parquet(f"{path.rstrip('/')}/{name}.parque[t]"), name)
+    return conform_table(reader.parquet(source), name)
 
 
 _INVOICE_SCHEMA = SCHEMAS["invoices"]
@@ -228,7 +228,13 @@ _NEXUS_ALERT_SCHEMA = T.StructType([
 ])
 
 
-def _first_arrivals(invoices: DataFrame) -> DataFrame:
+def too_late(lateness_days: int) -> F.Column:
+    """Whether an invoice was recorded after midnight UTC at the end of its sale day plus ``lateness_days`` days."""
+    deadline = (F.unix_date("txn_date").cast("long") + 1 + lateness_days) * 86_400_000_000
+    return F.unix_micros("recorded_at") >= deadline
+
+
+def first_arrivals(invoices: DataFrame) -> DataFrame:
     """Streaming: the first-recorded row of each transaction, in the micro-batch that first delivers it.
 
     A streaming aggregation keyed by transaction keeps its earliest row and
@@ -263,7 +269,7 @@ def stream_nexus_monitor(
     """
     root = output or fresh_output(spark, "stream-nexus")
     ref = load_conformed(spark, path)
-    amounts = invoice_amounts(ref.invoice_lines)
+    totals_of = invoice_totals(spark, path)
     thresholds = ref.jurisdictions.groupBy("state_code").agg(F.min("nexus_sales_threshold").alias("nexus_sales_threshold"))
     states = ref.jurisdictions.select("jurisdiction_id", "state_code")
 
@@ -275,11 +281,10 @@ def stream_nexus_monitor(
         opening = ep.read_table(spark, root, "totals", _STATE_TOTAL_SCHEMA, last).where(F.col("epoch") == last).select(
             "state_code", F.col("received_sales").alias("_open")
         )
-        arrivals = (
-            batch.join(states, "jurisdiction_id")
-            .join(amounts, "transaction_id", "left")
-            .select("transaction_id", "state_code", "recorded_at",
-                    F.coalesce(F.col("invoice_amount"), F.lit(0)).cast("decimal(18,2)").alias("amount"))
+        ep.write_epoch(batch, root, "arrived", epoch)
+        arrived = ep.read_table(spark, root, "arrived", _INVOICE_SCHEMA, epoch).where(F.col("epoch") == epoch)
+        arrivals = totals_of(arrived.join(states, "jurisdiction_id")).select(
+            "transaction_id", "state_code", "recorded_at", F.col("sales").alias("amount")
         )
         ep.write_epoch(arrivals.select("transaction_id", "state_code", "amount"), root, "received", epoch)
         received = ep.read_table(spark, root, "received", _SEEN_SCHEMA, epoch).where(F.col("epoch") == epoch)
@@ -308,7 +313,7 @@ def stream_nexus_monitor(
         ep.write_epoch(first, root, "alerts", epoch)
         ep.commit(spark, root, epoch)
 
-    arrivals = _first_arrivals(stream_table(spark, path, "invoices", landing, files_per_batch))
+    arrivals = first_arrivals(stream_table(spark, path, "invoices", landing, files_per_batch))
     ep.run_available(arrivals, process, f"{root}/_checkpoint", output_mode="update")
     done = ep.committed_epoch(spark, root)
     return ep.read_table(spark, root, "alerts", _NEXUS_ALERT_SCHEMA, done).drop("epoch").orderBy("alerted_at", "state_code")
@@ -355,22 +360,15 @@ def stream_daily_sales_with_lateness(
     """
     root = output or fresh_output(spark, "stream-daily")
     states = load_conformed(spark, path).jurisdictions.select("jurisdiction_id", "state_code")
-    amounts = invoice_amounts(load_conformed(spark, path).invoice_lines)
-
-    def too_late(recorded_at: F.Column, txn_date: F.Column) -> F.Column:
-        # Deadline: midnight UTC at the end of txn_date plus lateness_days days, in microseconds.
-        deadline = (F.unix_date(txn_date).cast("long") + 1 + lateness_days) * 86_400_000_000
-        return F.unix_micros(recorded_at) >= deadline
+    totals_of = invoice_totals(spark, path)
 
     def process(batch: DataFrame, epoch: int) -> None:
         if epoch <= ep.committed_epoch(spark, root):
             return
-        rows = (
-            batch.join(states, "jurisdiction_id").join(amounts, "transaction_id", "left")
-            .select("transaction_id", "state_code", "txn_date",
-                    F.coalesce(F.col("invoice_amount"), F.lit(0)).cast("decimal(18,2)").alias("amount"),
-                    too_late(F.col("recorded_at"), F.col("txn_date")).alias("late"),
-                    "recorded_at")
+        ep.write_epoch(batch, root, "arrived", epoch)
+        arrived = ep.read_table(spark, root, "arrived", _INVOICE_SCHEMA, epoch).where(F.col("epoch") == epoch)
+        rows = totals_of(arrived.join(states, "jurisdiction_id")).select(
+            "transaction_id", "state_code", "txn_date", F.col("sales").alias("amount"), too_late(lateness_days).alias("late"), "recorded_at"
         )
         last = ep.committed_epoch(spark, root)
         ep.write_epoch(rows, root, "received", epoch)
@@ -402,7 +400,7 @@ def stream_daily_sales_with_lateness(
             ep.write_epoch(closing, root, "final_days", epoch)
         ep.commit(spark, root, epoch)
 
-    arrivals = _first_arrivals(stream_table(spark, path, "invoices", landing, files_per_batch))
+    arrivals = first_arrivals(stream_table(spark, path, "invoices", landing, files_per_batch))
     ep.run_available(arrivals, process, f"{root}/_checkpoint", output_mode="update")
     done = ep.committed_epoch(spark, root)
     received = ep.read_table(spark, root, "received", _ACCEPTED_SCHEMA, done).drop("epoch")
