@@ -22,19 +22,22 @@ from levyaudit.streaming.jobs import first_arrivals, stream_table, too_late
 from levyaudit.streaming.totals import invoice_totals
 
 PERIOD = ["jurisdiction_id", "period_year", "period_month"]
-_PERIOD = "jurisdiction_id bigint, period_year int, period_month int"
 
 
-def _schema(text: str) -> T.StructType:
-    return T._parse_datatype_string(text)
+def _table(**columns: str | T.DataType) -> T.StructType:
+    out = T.StructType()
+    for name, kind in columns.items():
+        out.add(name, kind)
+    return out
 
 
-_ENTRY = f"at timestamp, day date, {_PERIOD}, batch timestamp"
-_TOUCHED = _schema(f"kind string, id bigint, entries array<struct<{', '.join(c.strip().replace(' ', ':', 1) for c in _ENTRY.split(','))}>>, this_batch timestamp")
-_BOOKED = _schema(f"{_PERIOD}, day date, invoices bigint, tax decimal(28,2)")
-_FILED = _schema(f"{_PERIOD}, day date")
-_CLOCK = _schema("day date")
-_VERDICT = _schema(f"{_PERIOD}, due_date date, invoices bigint, tax_collected decimal(18,2), resolved_date date, missing boolean")
+_PERIOD = {"jurisdiction_id": "long", "period_year": "integer", "period_month": "integer"}
+_ENTRY = _table(at="timestamp", day="date", **_PERIOD, batch="timestamp")
+_TOUCHED = _table(kind="string", id="long", entries=T.ArrayType(_ENTRY), this_batch="timestamp")
+_BOOKED = _table(**_PERIOD, day="date", invoices="long", tax="decimal(28,2)")
+_FILED = _table(**_PERIOD, day="date")
+_CLOCK = _table(day="date")
+_VERDICT = _table(**_PERIOD, due_date="date", invoices="long", tax_collected="decimal(18,2)", resolved_date="date", missing="boolean")
 
 
 def _bookings(versions: DataFrame) -> DataFrame:
@@ -128,8 +131,8 @@ def stream_missing_return_alerts(
     return latest.select(*PERIOD, "v.*").where("missing").drop("missing").orderBy("due_date", "jurisdiction_id")
 
 
-_SESSION = _schema(
-    "customer_id bigint, first_date date, last_date date, invoices bigint, exempt_sales decimal(28,2), unsupported_invoices bigint"
+_SESSION = _table(
+    customer_id="long", first_date="date", last_date="date", invoices="long", exempt_sales="decimal(28,2)", unsupported_invoices="long"
 )
 
 
