@@ -141,12 +141,8 @@ def export_bi_datasets(spark: SparkSession, path: str, output: str | None = None
         "nexus_tracking": (nx.bi_nexus_tracking(t), False),
         "exposure_summary": (rp.exposure_summary(t, flagged), True),
     }
-    parts = []
-    for name, (df, small) in datasets.items():
-        folder = f"{output}/{name}"
-        export_csv(df, folder, single_file=small)
-        parts.append((name, df))
-    return _counted(spark, "dataset", parts, "rows").select("dataset", F.col("rows").cast("bigint")).orderBy("dataset")
+    written = [(name, export_csv(df, f"{output}/{name}", single_file=small)) for name, (df, small) in datasets.items()]
+    return spark.createDataFrame(written, "dataset string, rows bigint").orderBy("dataset")
 
 
 def write_monthly_facts(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:

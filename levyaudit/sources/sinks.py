@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -47,19 +47,23 @@ def _csv_field(text: Column) -> Column:
     return F.when(text.rlike('[",\\r\\n]'), quoted).otherwise(text)
 
 
-def export_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
+def export_csv(df: DataFrame, path: str, single_file: bool = False) -> int:
     """Write ``df`` as UTF-8 CSV with a header and CRLF line ends, in the frame's row order.
 
     Fields are quoted only when needed (quotes doubled), NULL is an empty field,
     white space and line breaks inside fields are kept, dates are
     ``YYYY-MM-DD``. Ordered frames come out as part files in order, each with
     the header; ``single_file`` coalesces small datasets to one file. Without
-    rows no file has content.
+    rows there is one file with the header. Returns the number of rows written.
     """
-    out = df.coalesce(1) if single_file else df
+    written = Observation()
+    out = (df.coalesce(1) if single_file else df).observe(written, F.count(F.lit(1)).alias("rows"))
     line = F.concat_ws(",", *(_csv_field(F.coalesce(F.col(f"`{c}`").cast("string"), F.lit(""))) for c in df.columns))
     header = F.concat_ws(",", *(_csv_field(F.lit(c)) for c in df.columns))
     # the low 33 bits number the rows of a partition, and so of a part file
     first = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) == 0
     text = out.select(F.when(first, F.concat(header, F.lit("\r\n"), line)).otherwise(line).alias("value"))
     text.write.mode("overwrite").option("lineSep", "\r\n").text(path)
+    if not written.get["rows"]:
+        df.sparkSession.range(1).coalesce(1).select(header.alias("value")).write.mode("overwrite").option("lineSep", "\r\n").text(path)
+    return written.get["rows"]

@@ -9,9 +9,9 @@ from decimal import Decimal as D
 
 from levyaudit import queries as q
 from levyaudit.plans import jobs
-from levyaudit.sources.schemas import SCHEMAS
+from levyaudit.sources.schemas import DEFAULTS, SCHEMAS
 from levyaudit.sources.sinks import export_csv
-from levyaudit.sources.tables import latest_versions
+from levyaudit.sources.tables import latest_versions, read_table
 from levyaudit.streaming import jobs as st
 from tests.example_data import tables, write
 
@@ -54,6 +54,27 @@ def test_export_counts_rows_and_ends_lines_with_crlf(spark, scratch):
     )
 
 
+def test_export_without_rows_has_a_header(spark, scratch):
+    data = tables() | {"invoices": [], "invoice_lines": []}
+    counts = dict(jobs.export_bi_datasets(spark, write(spark, f"{scratch}/in", data), f"{scratch}/bi").collect())
+    assert counts == {"fact_transaction_detail": 0, "state_scorecard": 0, "nexus_tracking": 0, "exposure_summary": 3}
+    [part] = glob.glob(f"{scratch}/bi/state_scorecard/part-*")
+    assert open(part, "rb").read() == b"state_code,gross_sales,tax_collected,tax_remitted,reconciliation_gap,invalid_exemption_exposure\r\n"
+
+
+def test_omitted_columns_get_their_defaults_in_batch_and_streams(spark, scratch):
+    """Files without tax_collected, exemption_applied or is_taxable read as if they held the default."""
+    data = tables()
+    path, bare = write(spark, f"{scratch}/in", data), f"{scratch}/bare"
+    for name in data:
+        spark.read.parquet(f"{path}/{name}.parquet").drop(*DEFAULTS.get(name, {})).write.parquet(f"{bare}/{name}.parquet")
+    for name, defaults in DEFAULTS.items():
+        rows = read_table(spark, bare, name).select(*defaults).distinct().collect()
+        assert [tuple(r) for r in rows] == [tuple(defaults.values())]
+    found = sorted(tuple(r) for r in q.collection_findings(spark, bare).collect())
+    assert sorted(tuple(r) for r in q.stream_collection_findings(spark, bare).collect()) == found and found
+
+
 def test_csv_fields_come_back_unchanged(spark, scratch):
     rows = [("a,b", 1), ('say "x"', 2), ("line\nbreak", 3), ("cr\r\nlf", 4), ("", 5), (None, 6), ("  pad ", 7), ("#x", 8)]
     export_csv(spark.createDataFrame(rows, "name string, n int"), f"{scratch}/csv", single_file=True)
