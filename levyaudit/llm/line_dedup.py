@@ -10,9 +10,10 @@ place. Everything runs as DataFrame operations inside the JVM.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from levyaudit.operators.components import connected_components
@@ -38,7 +39,7 @@ def _with_bands(lines: DataFrame) -> DataFrame:
     circle = F.concat("shingles", F.slice("shingles", 1, ROWS))
     return lines.withColumn("_circle", circle).withColumn("bands", F.array(*(
         # the marks before this one are no shingles
-        F.xxhash64(F.lit(k), F.slice("_circle", (F.array_position("_marked", F.lit(m).cast("int")) - k).cast("int"), F.lit(ROWS)))
+        F.xxhash64(F.slice("_circle", (F.array_position("_marked", F.lit(m).cast("int")) - k).cast("int"), F.lit(ROWS)))
         for k, m in enumerate(marks)
     )))
 
@@ -49,17 +50,29 @@ def numbered_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     return lines.where(F.col("line").rlike(r"[^\x20\x09-\x0D]")).withColumn("line_key", F.xxhash64("line", F.lit(1)))
 
 
-def _links(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """``(src, dst)`` of similar lines among the ``members`` ``(band, line_key)`` of each band value."""
+def _alike(a: str, b: str, shingles: Callable[[Column], Column], threshold: float) -> Column:
+    """Whether two lines' shingle sets are similar; each set is made once."""
+    def test(sets: Column) -> Column:
+        common = F.size(F.array_intersect(sets["a"], sets["b"]))
+        return common >= threshold * (F.size(sets["a"]) + F.size(sets["b"]) - common)
+
+    return F.exists(F.array(F.struct(shingles(F.col(a)).alias("a"), shingles(F.col(b)).alias("b"))), test)
+
+
+def _links(members: DataFrame, lines: DataFrame, threshold: float, shingles: Callable[[Column], Column] = line_shingles) -> DataFrame:
+    """``(src, dst)`` of similar lines among the ``members`` ``(band, line_key)`` of each band value.
+
+    ``lines`` has each ``line_key`` with its ``line``. Texts travel to the comparison
+    and shingles are made there, as a set takes several times the room of its text.
+    """
     found, waiting, most = [], members, 1
     while not found or not waiting.isEmpty():
         leaders = waiting.groupBy("band", F.pmod("line_key", F.lit(most)).alias("_part")).agg(F.min("line_key").alias("src")).drop("_part")
         met = members.join(leaders, "band").where("line_key != src").select("band", "src", F.col("line_key").alias("dst"))
-        both = met.select("src", "dst").distinct().join(sets.withColumnsRenamed({"line_key": "src", "shingles": "a"}), "src").join(
-            sets.withColumnsRenamed({"line_key": "dst", "shingles": "b"}), "dst"
+        both = met.select("src", "dst").distinct().join(lines.select(F.col("line_key").alias("src"), F.col("line").alias("a")), "src").join(
+            lines.select(F.col("line_key").alias("dst"), F.col("line").alias("b")), "dst"
         )
-        common = F.size(F.array_intersect("a", "b"))
-        links = both.where(common >= threshold * (F.size("a") + F.size("b") - common)).select("src", "dst").checkpoint()
+        links = both.where(_alike("a", "b", shingles, threshold)).select("src", "dst").checkpoint()
         found.append(links)
         settled = met.join(links, ["src", "dst"], "left_semi").select("band", F.col("dst").alias("line_key")).unionByName(
             leaders.withColumnRenamed("src", "line_key")
@@ -79,14 +92,15 @@ def line_groups(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id",
 
     Intermediate tables are checkpointed in the session's checkpoint folder.
     """
-    texts = numbered_lines(docs, id_col, text_col)
+    lines = numbered_lines(docs, id_col, text_col)
     # equal lines have one key, and are one node from here on
-    lines = _with_bands(texts.withColumn("shingles", line_shingles(F.col("line")))).select("doc_id", "line_no", "line_key", "bands").checkpoint()
-    bands = lines.select("line_key", F.explode("bands").alias("band"))
-    shared = bands.groupBy("band").agg(F.min("line_key").alias("a"), F.max("line_key").alias("b")).where("a != b").select("band")
-    members = bands.join(shared, "band").distinct().checkpoint()
-    compared = texts.join(members.select("line_key").distinct(), "line_key", "left_semi").dropDuplicates(["line_key"])
-    links = _links(members, compared.select("line_key", line_shingles(F.col("line")).alias("shingles")).checkpoint(), threshold)
+    signed = _with_bands(lines.withColumn("shingles", line_shingles(F.col("line"))))
+    bands = signed.select("line_key", F.explode(F.array_distinct("bands")).alias("band"))
+    of_band = Window.partitionBy("band")
+    shared = bands.withColumn("least", F.min("line_key").over(of_band)).withColumn("most", F.max("line_key").over(of_band)).where("least != most")
+    members = shared.select("band", "line_key").distinct().checkpoint()
+    compared = lines.join(members.select("line_key").distinct(), "line_key", "left_semi").dropDuplicates(["line_key"]).select("line_key", "line")
+    links = _links(members, compared.checkpoint(), threshold)
     nodes = links.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
     groups = connected_components(nodes, links).withColumnRenamed("node", "line_key")
     firsts = lines.groupBy("line_key").agg(F.min(F.struct("doc_id", "line_no")).alias("first"))

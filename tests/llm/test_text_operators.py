@@ -181,8 +181,8 @@ def test_lines_are_compared_by_all_their_characters(spark):
 def test_lines_unlike_their_first_leader_are_compared_with_each_other(spark):
     sets = {1: range(10), 2: range(100, 110), 3: range(100, 111), 4: range(200, 210), 5: range(199, 210)}
     members = spark.createDataFrame([(7, k) for k in sets], "band bigint, line_key bigint")
-    shingles = spark.createDataFrame([(k, list(v)) for k, v in sets.items()], "line_key bigint, shingles array<int>")
-    links = {tuple(sorted(r)) for r in line_dedup._links(members, shingles, 0.8).collect()}
+    shingles = spark.createDataFrame([(k, list(v)) for k, v in sets.items()], "line_key bigint, line array<int>")
+    links = {tuple(sorted(r)) for r in line_dedup._links(members, shingles, 0.8, shingles=lambda line: line).collect()}
     assert links == {(2, 3), (4, 5)}
 
 
