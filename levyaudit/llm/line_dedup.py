@@ -16,14 +16,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from levyaudit.operators.components import connected_components
+from levyaudit.operators.components import PARTITION_ROWS, connected_components
 
 SHINGLE_CHARS = 5
 #: Two lines with similarity 0.8 share one of 16 bands of 6 minima with probability 0.992, at 0.9 with 0.99999.
 #: Fewer minima would bring together more unlike lines the larger the corpus is.
 BANDS, ROWS = 16, 6
 #: Each round takes up to this many times as many leaders for a band value as the one before.
-MORE_LEADERS = 8
+MORE_LEADERS = 32
 
 
 def line_shingles(line: Column) -> Column:
@@ -59,26 +59,36 @@ def _alike(a: str, b: str, shingles: Callable[[Column], Column], threshold: floa
     return F.exists(F.array(F.struct(shingles(F.col(a)).alias("a"), shingles(F.col(b)).alias("b"))), test)
 
 
+def _kept(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df``; what is left of it, if little, is read by few tasks."""
+    written = df.checkpoint()
+    return written.coalesce(max(1, -(-written.count() // PARTITION_ROWS)))
+
+
 def _links(members: DataFrame, lines: DataFrame, threshold: float, shingles: Callable[[Column], Column] = line_shingles) -> DataFrame:
-    """``(src, dst)`` of similar lines among the ``members`` ``(band, line_key)`` of each band value.
+    """``(src, dst)`` of similar lines among the ``members`` ``(band, line_key, size)`` of each band value.
 
-    ``lines`` has each ``line_key`` with its ``line``. Texts travel to the comparison
+    ``size`` is the number of a line's shingles; sets whose sizes differ too much
+    can't be similar and are not compared. ``lines`` has each ``line_key`` with its ``line``. Texts travel to the comparison
     and shingles are made there, as a set takes several times the room of its text.
     """
     found, waiting, most = [], members, 1
     while not found or not waiting.isEmpty():
-        leaders = waiting.groupBy("band", F.pmod("line_key", F.lit(most)).alias("_part")).agg(F.min("line_key").alias("src")).drop("_part")
-        met = members.join(leaders, "band").where("line_key != src").select("band", "src", F.col("line_key").alias("dst"))
+        leaders = waiting.groupBy("band", F.pmod("line_key", F.lit(most)).alias("_part")).agg(
+            F.min(F.struct(F.col("line_key").alias("src"), F.col("size").alias("src_size"))).alias("leader")
+        ).select("band", "leader.*")
+        near = F.least("size", "src_size") >= threshold * F.greatest("size", "src_size")
+        met = members.join(leaders, "band").where((F.col("line_key") != F.col("src")) & near).select("band", "src", F.col("line_key").alias("dst"))
         both = met.select("src", "dst").distinct().join(lines.select(F.col("line_key").alias("src"), F.col("line").alias("a")), "src").join(
             lines.select(F.col("line_key").alias("dst"), F.col("line").alias("b")), "dst"
         )
-        links = both.where(_alike("a", "b", shingles, threshold)).select("src", "dst").checkpoint()
+        links = _kept(both.where(_alike("a", "b", shingles, threshold)).select("src", "dst"))
         found.append(links)
         settled = met.join(links, ["src", "dst"], "left_semi").select("band", F.col("dst").alias("line_key")).unionByName(
-            leaders.withColumnRenamed("src", "line_key")
+            leaders.select("band", F.col("src").alias("line_key"))
         )
-        waiting, most = waiting.join(settled, ["band", "line_key"], "left_anti").checkpoint(), most * MORE_LEADERS
-    return reduce(DataFrame.unionByName, found).distinct().checkpoint()
+        waiting, most = _kept(waiting.join(settled, ["band", "line_key"], "left_anti")), most * MORE_LEADERS
+    return _kept(reduce(DataFrame.unionByName, found).distinct())
 
 
 def line_groups(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -95,10 +105,10 @@ def line_groups(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id",
     lines = numbered_lines(docs, id_col, text_col)
     # equal lines have one key, and are one node from here on
     signed = _with_bands(lines.withColumn("shingles", line_shingles(F.col("line"))))
-    bands = signed.select("line_key", F.explode(F.array_distinct("bands")).alias("band"))
+    bands = signed.select("line_key", F.size("shingles").alias("size"), F.explode(F.array_distinct("bands")).alias("band"))
     of_band = Window.partitionBy("band")
     shared = bands.withColumn("least", F.min("line_key").over(of_band)).withColumn("most", F.max("line_key").over(of_band)).where("least != most")
-    members = shared.select("band", "line_key").distinct().checkpoint()
+    members = _kept(shared.select("band", "line_key", "size").distinct())
     compared = lines.join(members.select("line_key").distinct(), "line_key", "left_semi").dropDuplicates(["line_key"]).select("line_key", "line")
     links = _links(members, compared.checkpoint(), threshold)
     nodes = links.select(F.explode(F.array("src", "dst")).alias("node")).distinct()

@@ -180,12 +180,41 @@ def test_lines_are_compared_by_all_their_characters(spark):
 
 def test_lines_unlike_their_first_leader_are_compared_with_each_other(spark):
     sets = {1: range(10), 2: range(100, 110), 3: range(100, 111), 4: range(200, 210), 5: range(199, 210)}
-    members = spark.createDataFrame([(7, k) for k in sets], "band bigint, line_key bigint")
+    members = spark.createDataFrame([(7, k, len(v)) for k, v in sets.items()], "band bigint, line_key bigint, size int")
     shingles = spark.createDataFrame([(k, list(v)) for k, v in sets.items()], "line_key bigint, line array<int>")
     links = {tuple(sorted(r)) for r in line_dedup._links(members, shingles, 0.8, shingles=lambda line: line).collect()}
     assert links == {(2, 3), (4, 5)}
 
 
+def test_line_groups_equal_a_search_over_all_pairs(spark):
+    """A few hundred lines made of one another by small edits, and short ones."""
+    rng = random.Random(9)
+    lines = [" ".join(prose(rng, rng.randint(1, 30))) for _ in range(60)] + ["ab", "abc", "a", "一二三四五六七八九十", "一二三四五六七八九十."]
+    for _ in range(240):
+        line = rng.choice([x for x in lines if x])
+        at = rng.randrange(len(line))
+        lines.append(rng.choice([line, line[:at] + "q" + line[at:], line[:at] + line[at + 1 :], line[at:] or "x", f"{line} {rng.choice(lines[:60])}"]))
+    lines = [x for x in lines if x.strip()]
+    sets = [frozenset(x[i : i + 5] for i in range(max(1, len(x) - 4))) for x in lines]
+    parent = list(range(len(lines)))
+
+    def root(n):
+        while parent[n] != n:
+            n = parent[n]
+        return n
+
+    for b in range(len(lines)):
+        for a in range(b):
+            if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
+                low, high = sorted((root(a), root(b)))
+                parent[high] = low
+    expected = {n: root(n) for n in range(len(lines))}
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id bigint, text string")
+    found = {r.doc_id: r.first_doc_id for r in line_dedup.line_groups(docs).collect()}
+    assert sum(found[n] != expected[n] for n in expected) <= 0.02 * len(lines)  # a pair at the threshold is met with probability 0.99
+    assert all(expected[found[n]] == expected[n] for n in expected)
+
+
 def test_mix_meets_targets_and_repeats_itself(spark):
     rng = random.Random(4)
     # source a is far too small for its share
