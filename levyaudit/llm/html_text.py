@@ -48,6 +48,12 @@ ASIDE_WORDS = frozenset(
     "popup promo promotion recommended related share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 COMMENT_WORDS = frozenset("comment comments disqus".split())
+#: Words that may stand beside these in a name without changing what it marks.
+NEUTRAL_WORDS = frozenset(
+    "area bar block box button buttons container content form icons inner left link links list main outer posts right section site slot "
+    "thread top unit wrap wrapper".split()
+)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 STOP_WORDS = frozenset(
     # English, German, French, Spanish
@@ -81,10 +87,12 @@ def _is_aside(tag: str, attributes: str, in_content: bool) -> bool:
             return True
         if name == "role" and value in ASIDE_ROLES:
             return True
-        if name in ("class", "id"):
-            words = set(re.split(r"[^a-z0-9]+", re.sub(r"\b(?:has|with|no)[-_]\w+", "", value)))
-            if words & (COMMENT_WORDS if tag in CONTENT or tag in ("body", "html") else ASIDE_WORDS):
-                return True
+        if name in ("class", "id") and tag not in HEADINGS:
+            marks = COMMENT_WORDS if tag in CONTENT or tag in ("body", "html") else ASIDE_WORDS - {"header", "masthead"} if in_content else ASIDE_WORDS
+            # every word of a name must fit: "share-buttons" marks page furniture, "share-prices" and "ad-free" don't
+            for words in (set(re.findall(r"[a-z]+", one)) for one in value.split()):
+                if words & marks and words <= marks | NEUTRAL_WORDS:
+                    return True
     return False
 
 
@@ -136,7 +144,9 @@ def blocks(page: str) -> list[Block]:
 
 def classify(found: list[Block]) -> None:
     """Set ``good`` on every block."""
-    marked = any(b.content and not b.aside for b in found)
+    own = sum(len(b.text) for b in found if b.content and not b.aside)
+    others = sum(len(b.text) - b.linked for b in found if not b.content and not b.aside and len(b.text) >= 70)
+    marked = own > 0 and own >= others  # a teaser card may be an article element too
     counts = []
     for block in found:
         words = _WORD.findall(block.text.lower())
@@ -144,7 +154,7 @@ def classify(found: list[Block]) -> None:
     page_stops, page_words = (sum(c[k] for b, c in zip(found, counts, strict=True) if not b.aside) for k in (0, 1))
     for block, (n_stops, n_words) in zip(found, counts, strict=True):
         stops = n_stops / max(1, n_words)
-        if block.aside or marked and not block.content or block.links > 1 and block.linked > 0.5 * len(block.text):
+        if block.aside or marked and not block.content or not marked and block.links > 1 and block.linked > 0.5 * len(block.text):
             block.good = False
         elif len(block.text) >= 70 and stops >= 0.2:
             block.good = True

@@ -280,6 +280,22 @@ def test_main_text_of_pages():
     assert [html_text.main_text(p) for p in (None, "", "<p>", "just words", "1 < 2 &lt; 3")] == ["", "", "", "just words", "1 < 2 < 3"]
 
 
+def test_main_text_keeps_the_whole_article():
+    """Names that only contain a word for page furniture, linked paragraphs and teaser cards, all made up."""
+    long = "This is the text of the page and it is long enough that the rules can decide it by the words in it."
+    linked = f"See <a href=/1>{long}</a> and <a href=/2>{long}</a>."
+    page = (
+        "<nav><a href=/>home</a></nav><article><div class='article-header'><h1>Title</h1></div><h2 class=section-header>One</h2>"
+        f"<p>{long}</p><h2 id=related-work>Two</h2><p id=share-prices>Prices rose.</p><p>{linked}</p>"
+        f"<div class='share-buttons'>Tell others</div><div class=ad>{long}</div><ul class='related-posts'><li>{long}</ul>"
+        f"<section id=comments><p>{long}</p></section></article><div class=sidebar>{long}</div>"
+    )
+    assert html_text.main_text(page).split("\n") == ["Title", "One", long, "Two", "Prices rose.", f"See {long} and {long}."]
+    assert html_text.main_text(f"<body class=page><div class=ad-free><p>{long}</p></div><div class=ad-slot><p>{long}</p></div>") == long
+    teaser = "<article class=card><h3>Elsewhere</h3><p>Read on.</p></article>"
+    assert html_text.main_text(f"<div><p>{long}</p><p>{long}</p></div><hr>{teaser}").startswith(f"{long}\n{long}")
+
+
 def test_main_text_keeps_other_languages_code_and_tables():
     russian = "Весной река поднялась выше старого моста, поэтому жители деревни переправлялись через неё на лодках. " * 3
     polish = "Wiosną rzeka podniosła się ponad stary most, więc mieszkańcy wsi przeprawiali się przez nią łodziami. " * 3
