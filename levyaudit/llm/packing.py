@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from levyaudit.llm.tokens import encoder, slices
 
-#: Examples among which the next one is chosen.
+#: Examples among which the next one is chosen; more where these can't fill a sequence.
 WAITING = 256
 
 
@@ -32,7 +32,7 @@ class Limits:
     """What one sequence holds at most."""
 
     tokens: int = 4096
-    segments: int = 128
+    segments: int = 4096
     loss_tokens: int = 4096
 
 
@@ -63,13 +63,14 @@ def pack(examples: Iterator[Example], limits: Limits = Limits(), waiting: int =
     needs = np.zeros((0, 3))
     more = True
     while more or held:
-        fresh = []
-        while more and len(held) + len(fresh) < waiting:
+        fresh, length = [], int(needs[:, 0].sum())
+        while more and (len(held) + len(fresh) < waiting or length < limits.tokens):
             example = next(examples, None)
             if example is None:
                 more = False
             elif example.length:
                 fresh.append(example)
+                length += example.length
         if fresh:
             held += fresh
             needs = np.concatenate([needs, [(e.length, 1, e.loss(e.length)) for e in fresh]])
@@ -138,12 +139,14 @@ def pack_examples(
     id_col: str = "doc_id",
     text_col: str = "text",
     prompt_col: str | None = None,
+    control_ids: bool = False,
 ) -> DataFrame:
     """Tokenize every example and pack all of them: ``(sequence_id, ids, segments)``.
 
     ``tokenizer`` is a definition from :func:`levyaudit.llm.tokens.read_definition`.
     An example's ids are those of its prompt, if any, then of its text, then
-    ``end_id``; prompt ids bear no loss. ``ids`` holds a sequence's ids as
+    ``end_id``; prompt ids bear no loss. Control strings inside a text are
+    ordinary text, or control ids with ``control_ids``. ``ids`` holds a sequence's ids as
     little-endian unsigned 32-bit integers. Each segment names its example,
     where it starts in the example (``start``) and in the sequence
     (``offset``), its ``length``, its ``loss_tokens`` and the example's
@@ -161,7 +164,7 @@ def pack_examples(
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer).encode
+        encode = encoder(tokenizer, control_ids).encode
         kinds: list[pa.DataType] = []
 
         def tokenized() -> Iterator[Example]:

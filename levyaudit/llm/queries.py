@@ -26,7 +26,9 @@ def tokenizer(name: str, folder: str | None = None) -> str:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of every document lies in training sequences of 4096 tokens."""
-    return packing.packed_pieces(packing.pack_examples(read(spark, folder, "documents"), tokenizer("word_bpe_49k.json"), end_id=2))
+    return packing.packed_pieces(
+        packing.pack_examples(read(spark, folder, "documents"), tokenizer("word_bpe_49k.json"), end_id=2, control_ids=True)
+    )
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,7 +69,7 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents' token ids to compressed files and list what reading them back finds."""
     path = fresh_output(spark, "token-files")
-    token_files.write_token_files(read(spark, folder, "documents"), path, tokenizer("byte_bpe_50k.json"), end_id=2)
+    token_files.write_token_files(read(spark, folder, "documents"), path, tokenizer("byte_bpe_50k.json"), end_id=2, control_ids=True)
     return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 

@@ -34,7 +34,9 @@ _LOW = np.uint64(1 << 16)
 
 def frequency_table(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct ids and their frequencies, at least 1 each, scaled to sum to ``2**BITS``."""
-    symbols, counts = np.unique(ids, return_counts=True)
+    counts = np.bincount(ids)
+    symbols = np.flatnonzero(counts)
+    counts = counts[symbols]
     total = 1 << BITS
     scaled = 1 + np.floor(counts * ((total - len(symbols)) / counts.sum())).astype(np.int64)
     scaled[np.argmax(scaled)] += total - scaled.sum()
@@ -45,7 +47,9 @@ def encode_blocks(ids: np.ndarray, symbols: np.ndarray, frequencies: np.ndarray)
     """Code ids in blocks; each has ``n_tokens``, ``states``, ``words`` and ``crc32``."""
     n_blocks = -(-len(ids) // BLOCK_TOKENS)
     coded = np.full(n_blocks * BLOCK_TOKENS, np.argmax(frequencies), dtype=np.int64)
-    coded[: len(ids)] = np.searchsorted(symbols, ids)
+    places = np.zeros(int(symbols[-1]) + 1, dtype=np.int64)
+    places[symbols] = np.arange(len(symbols))
+    coded[: len(ids)] = places[ids]
     steps = np.ascontiguousarray(coded.reshape(n_blocks, STEPS, LANES).transpose(1, 0, 2))
     own = frequencies.astype(np.uint64)
     below = np.concatenate([[0], np.cumsum(frequencies)[:-1]]).astype(np.uint64)
@@ -109,14 +113,12 @@ _STRIPE = (
 
 def _stripes(part: int, first: int, names: list, ids: list[np.ndarray], id_type: pa.DataType) -> Iterator[pa.RecordBatch]:
     joined = np.concatenate(ids)
-    symbols, frequencies = frequency_table(joined) if len(np.unique(joined)) < 1 << (BITS - 1) else (None, None)
-    if symbols is None and len(ids) > 1:  # too many distinct ids for one table
+    if np.count_nonzero(np.bincount(joined)) >= 1 << (BITS - 1) and len(ids) > 1:  # too many distinct ids for one table
         half = len(ids) // 2
         yield from _stripes(part, first, names[:half], ids[:half], id_type)
         yield from _stripes(part, first + sum(map(len, ids[:half])), names[half:], ids[half:], id_type)
         return
-    if symbols is None:
-        symbols, frequencies = frequency_table(joined)
+    symbols, frequencies = frequency_table(joined)
     yield pa.record_batch(
         [
             pa.array([part], pa.int32()), pa.array([first], pa.int64()), pa.array([names], pa.list_(id_type)),
@@ -128,10 +130,13 @@ def _stripes(part: int, first: int, names: list, ids: list[np.ndarray], id_type:
     )
 
 
-def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, id_col: str = "doc_id", text_col: str = "text") -> None:
+def write_token_files(
+    docs: DataFrame, path: str, tokenizer: str, end_id: int, id_col: str = "doc_id", text_col: str = "text", control_ids: bool = False,
+) -> None:
     """Tokenize every text, append ``end_id`` and write the ids to a new folder in ascending id order.
 
     ``tokenizer`` is a definition from :func:`levyaudit.llm.tokens.read_definition`.
+    Control strings inside a text are ordinary text, or control ids with ``control_ids``.
     Null and empty texts have the end id alone; a null id comes first; rows that
     repeat an id stay and are ordered by their text. Other columns are ignored.
     Fails if ``path`` exists.
@@ -140,7 +145,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, i
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part = encoder(tokenizer).encode, TaskContext.get().partitionId()
+        encode, part = encoder(tokenizer, control_ids).encode, TaskContext.get().partitionId()
         first, names, ids, size, kind = 0, [], [], 0, None
         for batch in batches:
             kind = batch.schema.field("doc_id").type

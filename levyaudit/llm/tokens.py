@@ -11,13 +11,12 @@ from __future__ import annotations
 import functools
 import os
 import re
+import struct
 from collections.abc import Iterator, Sequence
 from pathlib import Path
 
-import numpy as np
-
-#: Distinct pieces that one Python worker remembers (about 100 MB); the rest are encoded when met.
-REMEMBERED = 400_000
+#: Distinct pieces that one Python worker remembers (about 250 MB); the rest are encoded when met.
+REMEMBERED = 1_000_000
 
 #: Unicode white space.
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -26,35 +25,50 @@ _PIECE = re.compile(rf"[{_SPACE}]*[{_LATIN}]+(?=[{_SPACE}!-&(-/:-@\[-`{{-~])|[{_
 
 
 class TextEncoder:
-    """Encodes texts with one tokenizer definition (the JSON of the ``tokenizers`` library)."""
+    """Encodes texts with one tokenizer definition (the JSON of the ``tokenizers`` library).
+
+    A control string inside a text, such as an end-of-text mark, is ordinary
+    text, or becomes the control id itself with ``control_ids``.
+    """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, control_ids: bool = False):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one task a core already
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True  # control strings inside a text are ordinary text
+        self._tokenizer.encode_special_tokens = not control_ids
         self._known: dict[str, bytes] = {}
 
+    def _new_pieces(self, pieces: list[str]) -> dict[str, bytes]:
+        made = self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
+        return {piece: struct.pack(f"<{len(ids)}I", *ids) for piece, ids in zip(pieces, (m.ids for m in made), strict=True)}
+
     def encode(self, texts: Sequence[str | None]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers; a null text has none."""
-        pieces = [_PIECE.findall(text) if text else [] for text in texts]
-        new = list(set().union(*pieces).difference(self._known))
-        made = {
-            piece: np.array(encoding.ids, dtype="<u4").tobytes()
-            for piece, encoding in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True)
-        }
+        out: list[bytes] = []
+        waiting: list[tuple[int, list[str], list[bytes | None]]] = []
+        new: dict[str, None] = {}
+        for text in texts:
+            pieces = _PIECE.findall(text) if text else []
+            found = list(map(self._known.get, pieces))
+            try:
+                out.append(b"".join(found))
+            except TypeError:  # some piece is not known yet
+                new.update((piece, None) for piece, ids in zip(pieces, found, strict=True) if ids is None)
+                waiting.append((len(out), pieces, found))
+                out.append(b"")
+        made = self._new_pieces(list(new)) if new else {}
+        for at, pieces, found in waiting:
+            out[at] = b"".join([made[piece] if ids is None else ids for piece, ids in zip(pieces, found, strict=True)])
         if len(self._known) + len(made) <= REMEMBERED:
             self._known.update(made)
-            return [b"".join(map(self._known.__getitem__, own)) for own in pieces]
-        known = self._known
-        return [b"".join([known[piece] if piece in known else made[piece] for piece in own]) for own in pieces]
+        return out
 
 
 @functools.lru_cache(maxsize=2)
-def encoder(definition: str) -> TextEncoder:
+def encoder(definition: str, control_ids: bool = False) -> TextEncoder:
     """The worker's encoder for a definition, kept from task to task."""
-    return TextEncoder(definition)
+    return TextEncoder(definition, control_ids)
 
 
 def read_definition(path: str | os.PathLike[str]) -> str:

@@ -51,12 +51,13 @@ def docs(spark, documents):
     return spark.createDataFrame(documents, DOCS).repartition(3)
 
 
+@pytest.mark.parametrize("control_ids", [False, True])
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_remembered_pieces_give_the_ids_of_the_whole_text(documents, name):
+def test_remembered_pieces_give_the_ids_of_the_whole_text(documents, name, control_ids):
     whole = Tokenizer.from_file(tokenizer_path(name))
-    whole.encode_special_tokens = True
-    encoder = TextEncoder(read_definition(tokenizer_path(name)))
-    texts = [row[1] for row in documents] + ["Tab\there, (a) \x85 b cß'S ΣΣ.", "x" * 5000]
+    whole.encode_special_tokens = not control_ids
+    encoder = TextEncoder(read_definition(tokenizer_path(name)), control_ids)
+    texts = [row[1] for row in documents] + ["Tab\there, (a) \x85 b cß'S ΣΣ.", "x" * 5000, "end.<|endoftext|>Next a<|endoftext|> b <|endoftext|><|endoftext|>"]
     for _ in range(2):
         for text, ids in zip(texts, encoder.encode(texts), strict=True):
             assert np.frombuffer(ids, dtype="<u4").tolist() == whole.encode(text or "", add_special_tokens=False).ids
@@ -88,6 +89,13 @@ def test_packing_leaves_little_room_unused(docs):
     assert sorted(sizes)[1:] == [512] * (len(sizes) - 1)
 
 
+@pytest.mark.parametrize("length", [1, 5, 20])
+def test_short_examples_fill_sequences(length):
+    examples = [packing.Example(i, np.arange(length), 0) for i in range(20_000 // length)]
+    sizes = [sum(n for _, _, n in sequence) for sequence in packing.pack(iter(examples))]
+    assert sizes == [4096] * 4 + [20_000 - 4 * 4096]
+
+
 def test_token_files_read_back_every_document(spark, docs, documents, tmp_path):
     definition = read_definition(tokenizer_path("byte_bpe_50k.json"))
     token_files.write_token_files(docs, str(tmp_path / "ids"), definition, 2)
