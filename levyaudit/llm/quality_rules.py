@@ -105,8 +105,13 @@ def _capitals(chunk: Chunk, counts: dict[str, np.ndarray], rows: np.ndarray) ->
 RULES = (Rule("word length", _word_length), Rule("symbols", _symbols), Rule("repeated lines", _repeated_lines), Rule("capitals", _capitals))
 
 
-def rule_order(docs: DataFrame, rules: Sequence[Rule] = RULES, sample: int = 2000, text_col: str = "text") -> list[int]:
-    """Numbers of the rules in order of rejection per second on ``sample`` documents, ties as given."""
+def rule_order(docs: DataFrame, rules: Sequence[Rule] = RULES, sample: int = 2000, id_col: str = "doc_id", text_col: str = "text") -> list[int]:
+    """Numbers of the rules in order of rejection per second on about ``sample`` documents, ties as given.
+
+    The documents are those with the least hashes, measured where they are read.
+    """
+    part = sample / max(sample, docs.count())
+    chosen = docs.where(F.pmod(F.xxhash64(F.lit(3), F.col(id_col), F.col(text_col)), F.lit(1 << 32)) < int(part * (1 << 32)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spent, gone = np.zeros(len(rules)), np.zeros(len(rules))
@@ -119,7 +124,7 @@ def rule_order(docs: DataFrame, rules: Sequence[Rule] = RULES, sample: int = 200
                     spent[k] += time.perf_counter() - began
         yield pa.record_batch([pa.array(range(len(rules)), pa.int32()), pa.array(gone), pa.array(spent)], ["rule", "gone", "spent"])
 
-    measured = docs.select(text_col).limit(sample).mapInArrow(run, "rule int, gone double, spent double")
+    measured = chosen.select(text_col).mapInArrow(run, "rule int, gone double, spent double")
     totals = {r["rule"]: r["gone"] / max(r["spent"], 1e-9) for r in measured.groupBy("rule").agg(F.sum("gone").alias("gone"), F.sum("spent").alias("spent")).collect()}
     return sorted(range(len(rules)), key=lambda k: -totals.get(k, 0))
 
@@ -136,7 +141,7 @@ def apply_quality_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, id_col:
     rule lets them through. Null and empty texts have no words. Repeated rows
     are judged each; other columns are ignored.
     """
-    order = rule_order(docs, rules, text_col=text_col)
+    order = rule_order(docs, rules, id_col=id_col, text_col=text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
