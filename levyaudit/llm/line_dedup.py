@@ -126,12 +126,15 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8, id_col: str =
     """``docs`` with every line but the first of each group taken out of its text.
 
     All rows and columns stay; a text whose lines all repeat earlier ones
-    becomes empty, and a null text stays null.
+    becomes empty, and a null text stays null. Different texts may share an id;
+    rows that repeat an id and text are treated alike.
     """
-    gone = line_groups(docs, threshold, id_col, text_col).where(~F.col("kept")).groupBy(F.col("doc_id").alias("_gone_id")).agg(
+    row = F.struct(F.col(id_col).alias("id"), F.xxhash64(F.col(text_col)).alias("text"))
+    docs = docs.withColumn("_row", row)
+    gone = line_groups(docs, threshold, "_row", text_col).where(~F.col("kept")).groupBy(F.col("doc_id").alias("_gone_id")).agg(
         F.collect_set("line_no").alias("_gone")
     )
     rest = F.filter(F.split(F.col(text_col), "\n"), lambda _, at: ~F.array_contains("_gone", at))
     text = F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(F.array_join(rest, "\n"))
-    joined = docs.join(gone, F.col(id_col).eqNullSafe(F.col("_gone_id")), "left")
-    return joined.withColumn(text_col, text).select(*docs.columns)
+    joined = docs.join(gone, F.col("_row") == F.col("_gone_id"), "left")
+    return joined.withColumn(text_col, text).select(*(c for c in docs.columns if c != "_row"))

@@ -82,20 +82,20 @@ def schedule(
         weighted = sources.join(named, F.col("source").eqNullSafe(F.col("_name"))).drop("_name")
     else:
         weighted = weights_in_turn(sources, weights)
-    targets = source_targets(weighted, max_passes).withColumnRenamed("source", "_source")
+    targets = source_targets(weighted, max_passes).withColumnsRenamed({"source": "_source", "source_size": "_source_size", "target": "_target"})
     earlier = F.sum("words").over(Window.partitionBy("source").orderBy("bucket")) - F.col("words")
     starts = buckets.select("source", "bucket", earlier.alias("_earlier")).join(
         targets, F.col("source").eqNullSafe(F.col("_source"))
-    ).select(F.col("source").alias("_source"), F.col("bucket").alias("_at"), "_earlier", "source_size", "target")
+    ).select(F.col("source").alias("_source"), F.col("bucket").alias("_at"), "_earlier", "_source_size", "_target")
     within = Window.partitionBy(source_col, "_bucket").orderBy("_key", id_col, "mix_size").rowsBetween(Window.unboundedPreceding, 0)
     placed = sized.withColumn("_within", F.sum("mix_size").over(within) - F.col("mix_size")).join(
         starts, F.col(source_col).eqNullSafe(F.col("_source")) & (F.col("_bucket") == F.col("_at")), "left"
     )
     before = F.col("_earlier") + F.col("_within")
-    passes = F.floor((F.col("target") - before - F.col("mix_size") / 2) / F.col("source_size")) + 1
+    passes = F.floor((F.col("_target") - before - F.col("mix_size") / 2) / F.col("_source_size")) + 1
     return placed.select(
-        *(F.col(c) for c in docs.columns), "mix_size", F.col("source_size").alias("mix_source_size"),
-        F.coalesce("target", F.lit(0.0)).alias("mix_target"), before.alias("mix_before"),
+        *(F.col(c) for c in docs.columns), "mix_size", F.col("_source_size").alias("mix_source_size"),
+        F.coalesce("_target", F.lit(0.0)).alias("mix_target"), before.alias("mix_before"),
         F.when(F.col("mix_size") > 0, F.coalesce(F.greatest(F.lit(0), F.least(F.lit(max_passes), passes)), F.lit(0)))
         .otherwise(0).cast("int").alias("mix_passes"),
     )

@@ -176,6 +176,13 @@ def test_line_groups_find_repeated_and_edited_lines(spark):
     assert left == {1: rows[0][1], 2: "first words", 3: " \n", 4: None, 5: ""}
 
 
+def test_texts_that_share_an_id_keep_their_own_lines(spark):
+    rows = [(1, "first words here\nsecond words here"), (2, "first words here\nsecond words here"), (2, "nothing like them\nat all"), (None, "at all"), (None, "alone")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    left = sorted((r.doc_id or 0, r.text) for r in line_dedup.remove_repeated_lines(docs).collect())
+    assert left == [(0, "alone"), (0, "at all"), (1, rows[0][1]), (2, ""), (2, "nothing like them")]
+
+
 def test_lines_are_compared_by_all_their_characters(spark):
     # made-up addresses and sentences
     lines = [
@@ -368,7 +375,7 @@ def test_nearest_codes_equal_brute_force(spark):
 
 
 def test_empty_tables_and_extra_columns(spark):
-    empty = spark.createDataFrame([], DOCS + ", size int, bucket int, band int, _from int")
+    empty = spark.createDataFrame([], DOCS + ", size int, bucket int, target int, source_size int")
     definition = read_definition(tokenizer_path("word_bpe_49k.json"))
     for frame in (
         near_duplicates.near_duplicate_groups(empty), line_dedup.remove_repeated_lines(empty), mixing.mix_sources(empty, (1, 2)),
